@@ -59,9 +59,10 @@ def insert_if_absent(current: DataFrame | None, candidates: DataFrame, keys, ord
     w = Window.partitionBy(*keys).orderBy(F.col(order_col).asc_nulls_last())
     first = candidates.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
     new = first if current is None else first.join(current.select(*keys), list(keys), "left_anti")
-    counts = candidates.agg(F.count(F.lit(1)).alias("n")).crossJoin(new.agg(F.count(F.lit(1)).alias("k"))).first()
+    inserted = new.count()
+    skipped = candidates.count() - inserted
     table = new if current is None else current.unionByName(new, allowMissingColumns=True)
-    return InsertResult(table=table, inserted=int(counts["k"]), skipped=int(counts["n"] - counts["k"]))
+    return InsertResult(table=table, inserted=int(inserted), skipped=int(skipped))
 
 
 def write_snapshot(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:

@@ -93,12 +93,12 @@ def clean_team_match_stats_run(spark: SparkSession, data_dir: str, out_dir: str
     man.write.mode("errorifexists").json(f"{path}/manifest")
     dropped = q.drop_reasons(integrity)
     dropped.write.mode("errorifexists").parquet(f"{path}/dropped")
-    counts = raw.agg(F.count(F.lit(1)).alias("n")).crossJoin(rows.agg(F.count(F.lit(1)).alias("k"))).first()
+    duplicates = raw.count() - rows.count()
     return CleaningRun(
         cleaned=cleaned,
         manifest=spark.read.json(f"{path}/manifest"),
         dropped=spark.read.parquet(f"{path}/dropped"),
-        duplicates_removed=int(counts["n"] - counts["k"]),
+        duplicates_removed=int(duplicates),
         path=path,
     )
 
