@@ -304,3 +304,29 @@ def document_load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Found, loaded, corrupt and stub counts of the stored match documents."""
     docs = tables.read_table(spark, data_dir, "match_documents")
     return ing.document_counts(ing.parsed_documents(docs))
+
+
+def provider_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Match rows of every provider (documents, REST schedules, schedule pages) in one layout."""
+    from matchframe.operators import sources_merge as sm
+    from matchframe.plans import pages
+
+    docs = ing.document_matches(ing.parsed_documents(tables.read_table(spark, data_dir, "match_documents")))
+    api = api_schedule_matches(spark, data_dir)
+    page_rows = pages.ingest_schedule_pages(spark, data_dir)
+    return sm.harmonize_sources(docs, api, page_rows, tables.read_table(spark, data_dir, "competitions"))
+
+
+def harmonize_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One match record per provider row, then per league and season only the rows of the first
+    provider in priority order (files, api, pages) that has any."""
+    from matchframe.operators import sources_merge as sm
+
+    return sm.source_priority(provider_matches(spark, data_dir))
+
+
+def source_priority(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per league and season: the providers that deliver matches, row counts and the one chosen."""
+    from matchframe.operators import sources_merge as sm
+
+    return sm.source_choice(provider_matches(spark, data_dir))
