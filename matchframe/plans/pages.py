@@ -20,3 +20,9 @@ def html_table_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_schedule_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """One fixture row per listed match of the stored schedule pages."""
     return pg.schedule_rows(pg.html_table_cells(_pages(spark, data_dir)))
+
+
+def match_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Goals, cards and substitutions with minute, added time and players from every stored match
+    report page (latest successful fetch per address)."""
+    return pg.match_events(_pages(spark, data_dir))

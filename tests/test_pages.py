@@ -92,3 +92,35 @@ def test_stored_pages_agree_with_schedule(spark):
     assert per_match.filter(F.col("agrees") == F.lit(False)).count() == 0
     assert per_match.filter(F.col("agrees")).count() >= 0.99 * played.count()
     assert rows.groupBy("league_id", "season_id", "home_team", "away_team").count().filter("count > 1").count() == 0
+
+
+# A made-up match report page for the test: two teams, a goal with an assist, a card in added
+# time, a substitution, and an event at minute 9 that sorts after 45+2 as text but not as a number.
+EVENT_PAGE = """<html><body><div class="scorebox">A v B</div>
+<div id="events_wrap"><div class="event_header">Kick off</div>
+<div>
+ <div class="event a"><div>9&rsquo;<br/><small><span>1:0</span></small></div>
+  <div><div class="event_icon goal"></div><div><div><a href="/en/players/x1/">Ana Ruiz</a></div>
+   <small>Assist: <a href="/en/players/x2/">Bea Cruz</a></small></div></div></div>
+ <div class="event b"><div>45+2&rsquo;<br/><small><span>1:0</span></small></div>
+  <div><div class="event_icon yellow_card"></div><div><div><a href="/en/players/y1/">Cleo Diaz</a></div></div></div></div>
+ <div class="event b"><div>60&rsquo;<br/><small><span>1:0</span></small></div>
+  <div><div class="event_icon substitute_in"></div><div><div><a>Dora Eng</a></div>
+   <small>for <a href="/en/players/y3/">Eva Fox</a></small></div></div></div>
+</div></div></body></html>"""
+
+
+def test_match_events_from_report_page(spark):
+    from matchframe.operators import pages as pg
+
+    pages = spark.createDataFrame(
+        [("https://stats.example.org/en/matches/abc12345/A-B", EVENT_PAGE), ("https://stats.example.org/en/comps/1/", "<p>no events</p>")],
+        ["url", "html"],
+    )
+    ev = pg.match_events(pages).orderBy("minute", "added_time").toPandas()
+    assert list(ev.minute) == [9, 45, 60] and list(ev.added_time) == [0, 2, 0]
+    assert list(ev.side) == ["home", "away", "away"]
+    assert list(ev.event_type) == ["goal", "yellow_card", "substitute_in"]
+    assert ev.player1.iloc[0] == "Ana Ruiz" and ev.player2.iloc[0] == "Bea Cruz"
+    assert ev.player2.iloc[1] is None and ev.player2.iloc[2] == "Eva Fox"
+    assert set(ev.match_id) == {"abc12345"} and list(ev.score) == ["1:0", "1:0", "1:0"]
