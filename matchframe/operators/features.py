@@ -51,15 +51,15 @@ def momentum_long(long: DataFrame, windows=FORM_WINDOWS, full: bool = False) ->
             cols += [F.when(games > 0, games).alias(f"_games_{n}")]
     out = long.select("*", *cols)
     if full:
+        derived = {}
         for n in windows:
             g = F.col(f"_games_{n}")
-            out = (
-                out.withColumn(f"goal_diff_{n}", F.col(f"goals_for_{n}") - F.col(f"goals_against_{n}"))
-                .withColumn(f"ppg_{n}", F.coalesce(F.col(f"points_{n}") / g, F.lit(0.0)))
-                .withColumn(f"gpg_{n}", F.coalesce(F.col(f"goals_for_{n}") / g, F.lit(0.0)))
-                .withColumn(f"gapg_{n}", F.coalesce(F.col(f"goals_against_{n}") / g, F.lit(0.0)))
-                .drop(f"_games_{n}")
-            )
+            derived[f"goal_diff_{n}"] = F.col(f"goals_for_{n}") - F.col(f"goals_against_{n}")
+            derived[f"ppg_{n}"] = F.coalesce(F.col(f"points_{n}") / g, F.lit(0.0))
+            derived[f"gpg_{n}"] = F.coalesce(F.col(f"goals_for_{n}") / g, F.lit(0.0))
+            derived[f"gapg_{n}"] = F.coalesce(F.col(f"goals_against_{n}") / g, F.lit(0.0))
+        # one projection for all derived columns keeps the plan shallow
+        out = out.withColumns(derived).drop(*[f"_games_{n}" for n in windows])
     return out
 
 
@@ -320,18 +320,16 @@ def feature_table(played: DataFrame, windows=FORM_WINDOWS, per_season_positions:
         "over25_rate",
     ]
     wide = _side_pivot(renamed, side_names)
+    gaps = {}
     for n in windows:
-        wide = wide.withColumn(f"points_diff_last_{n}", F.col(f"home_points_last_{n}") - F.col(f"away_points_last_{n}"))
-        wide = wide.withColumn(
-            f"goal_diff_advantage_last_{n}", F.col(f"home_goal_diff_last_{n}") - F.col(f"away_goal_diff_last_{n}")
-        )
-    wide = (
-        wide.withColumn("rest_days_diff", F.col("home_rest_days") - F.col("away_rest_days"))
-        .withColumn("goal_variance_diff", F.col("home_goal_variance") - F.col("away_goal_variance"))
-        .withColumn("xg_avg_diff", F.col("home_xg_avg") - F.col("away_xg_avg"))
-        .withColumn("clean_sheet_diff", F.col("home_clean_sheet_rate") - F.col("away_clean_sheet_rate"))
-        .withColumn("over25_rate_avg", (F.col("home_over25_rate") + F.col("away_over25_rate")) / 2.0)
-    )
+        gaps[f"points_diff_last_{n}"] = F.col(f"home_points_last_{n}") - F.col(f"away_points_last_{n}")
+        gaps[f"goal_diff_advantage_last_{n}"] = F.col(f"home_goal_diff_last_{n}") - F.col(f"away_goal_diff_last_{n}")
+    gaps["rest_days_diff"] = F.col("home_rest_days") - F.col("away_rest_days")
+    gaps["goal_variance_diff"] = F.col("home_goal_variance") - F.col("away_goal_variance")
+    gaps["xg_avg_diff"] = F.col("home_xg_avg") - F.col("away_xg_avg")
+    gaps["clean_sheet_diff"] = F.col("home_clean_sheet_rate") - F.col("away_clean_sheet_rate")
+    gaps["over25_rate_avg"] = (F.col("home_over25_rate") + F.col("away_over25_rate")) / 2.0
+    wide = wide.withColumns(gaps)
     elo = elo_features(played).select(
         "match_id",
         "home_elo",
@@ -467,9 +465,9 @@ def fixture_state(upcoming: DataFrame, played: DataFrame, windows=FORM_WINDOWS)
     asof = asof.withColumn(
         "rest_days", F.coalesce(F.datediff(F.to_date("date_game"), F.to_date("_last_date")), F.lit(7)).cast("int")
     )
-    for c in state_cols:
-        default = STATE_DEFAULTS.get(c, 0)
-        asof = asof.withColumn(c, F.coalesce(F.col(c), F.lit(default).cast(state.schema[c].dataType)))
+    asof = asof.withColumns(
+        {c: F.coalesce(F.col(c), F.lit(STATE_DEFAULTS.get(c, 0)).cast(state.schema[c].dataType)) for c in state_cols}
+    )
     wide = _side_pivot(asof, state_cols + ["rest_days"])
     # earlier played meetings of the pair, counted on the pair's own timeline
     a, b = pair_columns()

@@ -18,6 +18,7 @@ from matchframe.operators.prepare import (
     team_window,
 )
 from matchframe.plans.common_sql import MATCHES, TEAM_ORDER, with_ctes
+from matchframe.session import checkpoint_table
 from matchframe.sources import tables
 
 
@@ -356,8 +357,11 @@ JOIN s2 a ON a.match_id = u.match_id AND a.side_name = 'away'"""
 
 
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All pre-match feature groups joined into one wide row per played match (model input)."""
-    return feat.feature_table(_played(spark, data_dir))
+    """All pre-match feature groups joined into one wide row per played match (model input).
+
+    The played matches feed five feature branches; they are saved once to the work folder so the
+    schedule is scanned and deduplicated once, not once per branch."""
+    return feat.feature_table(checkpoint_table(spark, _played(spark, data_dir), "played_matches"))
 
 
 def h2h_record(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,3 +54,12 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint()`` use the configured work folder."""
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(work_dir(spark))
+
+
+def checkpoint_table(spark: SparkSession, df, purpose: str = "saved"):
+    """Write ``df`` once as a Parquet table in a new folder below the work folder and return a
+    DataFrame reading it, so plans that branch from it several times read it (pruning columns per
+    branch) instead of recomputing its lineage; it also survives the loss of executors."""
+    path = new_run_dir(spark, purpose)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
