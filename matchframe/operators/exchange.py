@@ -129,10 +129,11 @@ def match_documents(team_rows: DataFrame, matches: DataFrame, stats=EXPORT_STATS
 
 
 def write_documents(docs: DataFrame, path: str) -> None:
-    """Write the documents as JSON lines, one folder per league and season."""
-    docs.select("league", "season_id", "body").repartition("league", "season_id").write.mode("errorifexists").partitionBy(
-        "league", "season_id"
-    ).text(path)
+    """Write the documents as JSON lines, one folder per league and season (rebalanced, so a
+    large league or season is split over several tasks and files)."""
+    docs.select("league", "season_id", "body").hint("rebalance", "league", "season_id").write.mode(
+        "errorifexists"
+    ).partitionBy("league", "season_id").text(path)
 
 
 # ---------------------------------------------------------------- drifting season tables

@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 def write_partitioned(df: DataFrame, path: str, partition_by=("league", "season_id"), fmt: str = "parquet") -> None:
     """Write ``df`` partitioned by league and season, so readers prune to the folders they need.
 
-    Rows are first clustered on the partition columns, so each task writes few files per folder.
+    Rows are clustered on the partition columns with a rebalance, so each task writes few files
+    per folder; adaptive execution splits a folder that holds a large share of the rows over
+    several tasks and merges small ones, so one hot league or season never lands in one task.
     """
     cols = list(partition_by)
-    (df.repartition(*cols).write.mode("errorifexists").partitionBy(*cols).format(fmt).save(path))
+    df.hint("rebalance", *cols).write.mode("errorifexists").partitionBy(*cols).format(fmt).save(path)
 
 
 def manifest(df: DataFrame, match_col: str = "match_id", team_col: str = "team_id") -> DataFrame:
