@@ -186,6 +186,44 @@ def schedule_rows(cells: DataFrame, table_prefix: str = "sched") -> DataFrame:
     )
 
 
+
+def table_rows(cells: DataFrame, table_prefix: str, stats=None, text_columns=()) -> DataFrame:
+    """Rows of one table family (tables whose id starts with ``table_prefix``: team season
+    tables, team match logs, player tables, shot tables), one column per ``data-stat``.
+
+    Header rows (table head, repeated ``thead`` rows), ``spacer`` rows and footer totals (a first
+    cell such as "Squad Total", "Opponent Total" or "23 Players") are dropped, as are rows whose
+    cells are all empty. Numeric-looking text becomes a double unless its stat is in
+    ``text_columns``. With ``stats`` None the columns are the family's distinct stat names (the
+    schema width, the only thing collected to the driver).
+    """
+    family = cells.filter(
+        F.col("table_id").startswith(table_prefix)
+        & (F.col("section") != "head")
+        & ~F.col("row_class").contains("thead")
+        & ~F.col("row_class").contains("spacer")
+        & F.col("stat").isNotNull()
+    )
+    if stats is None:
+        stats = [r[0] for r in family.select("stat").distinct().orderBy("stat").collect()]
+    keys = ["url", "table_id", "row"]
+    wide = family.groupBy(*keys).agg(
+        F.min_by("text", "col").alias("_first"),
+        *[F.max(F.when(F.col("stat") == s, F.nullif(F.trim("text"), F.lit("")))).alias(s) for s in stats],
+    )
+    footer = F.coalesce(F.col("_first"), F.lit("")).rlike(r"^(Squad Total|Opponent Total|\d+ Players)$")
+    filled = F.greatest(*[F.col(s).isNotNull().cast("int") for s in stats]) if len(stats) > 1 else F.col(stats[0]).isNotNull().cast("int")
+    out = wide.filter(~footer & (filled == 1))
+
+    def typed(s):
+        if s in text_columns:
+            return F.col(s)
+        num = F.regexp_replace(F.regexp_replace(F.col(s), ",", ""), "%$", "").try_cast("double")
+        return num
+
+    return out.select(*keys, *[typed(s).alias(s) for s in stats])
+
+
 # ---------------------------------------------------------------- match report events
 
 EVENT_SCHEMA = T.StructType(

@@ -124,3 +124,27 @@ def test_match_events_from_report_page(spark):
     assert ev.player1.iloc[0] == "Ana Ruiz" and ev.player2.iloc[0] == "Bea Cruz"
     assert ev.player2.iloc[1] is None and ev.player2.iloc[2] == "Eva Fox"
     assert set(ev.match_id) == {"abc12345"} and list(ev.score) == ["1:0", "1:0", "1:0"]
+
+
+# A made-up player table for the test: a repeated header row, a spacer, a totals footer and an
+# empty row, with thousands commas in one number.
+PLAYER_PAGE = """<html><body><table id="stats_standard_9"><thead><tr><th data-stat="player">Player</th>
+<th data-stat="nationality">Nation</th><th data-stat="minutes">Min</th><th data-stat="goals">Gls</th></tr></thead>
+<tbody>
+<tr><th data-stat="player"><a href="/en/players/p1/">Ana Ruiz</a></th><td data-stat="nationality">es ESP</td><td data-stat="minutes">1,234</td><td data-stat="goals">7</td></tr>
+<tr class="thead"><th data-stat="player">Player</th><td data-stat="nationality">Nation</td><td data-stat="minutes">Min</td><td data-stat="goals">Gls</td></tr>
+<tr class="spacer"><td data-stat="player"></td></tr>
+<tr><th data-stat="player">Bea Cruz</th><td data-stat="nationality"></td><td data-stat="minutes">90</td><td data-stat="goals"></td></tr>
+<tr><th data-stat="player"></th><td data-stat="nationality"></td><td data-stat="minutes"></td><td data-stat="goals"></td></tr>
+<tr><th data-stat="player">Squad Total</th><td data-stat="nationality"></td><td data-stat="minutes">1,324</td><td data-stat="goals">7</td></tr>
+</tbody></table></body></html>"""
+
+
+def test_table_rows_pivot_a_family(spark):
+    from matchframe.operators import pages as pg
+
+    pages = spark.createDataFrame([("https://stats.example.org/en/squads/x/", None, PLAYER_PAGE)], "url string, fetched_at timestamp, html string")
+    rows = pg.table_rows(pg.html_table_cells(pages), "stats_standard", text_columns=("player", "nationality")).orderBy("row").collect()
+    assert [r.player for r in rows] == ["Ana Ruiz", "Bea Cruz"]
+    assert rows[0].minutes == 1234.0 and rows[0].goals == 7.0
+    assert rows[1].goals is None and rows[1].nationality is None
