@@ -52,6 +52,18 @@ def data_split(played: DataFrame, train_share: float = TRAIN_SHARE) -> DataFrame
     return ranked.withColumn("split", F.when(F.col("position") <= cut, "train").otherwise("test")).drop("_n")
 
 
+RANDOM_TRAIN_SHARE = 0.8
+RANDOM_SEED = 42
+
+
+def random_split(played: DataFrame, train_share: float = RANDOM_TRAIN_SHARE, seed: int = RANDOM_SEED) -> DataFrame:
+    """Seeded random split: a match trains when a hash of its id and the seed falls below the
+    share. The hash depends only on the match id, so the split does not change with partitioning
+    or with other rows."""
+    u = (F.pmod(F.xxhash64(F.col("match_id"), F.lit(seed)), F.lit(1_000_000)) / 1_000_000.0)
+    return played.withColumn("split", F.when(u < train_share, "train").otherwise("test"))
+
+
 def poisson_strengths(train: DataFrame) -> DataFrame:
     """League goal rate ``mu``, home advantage ``adv`` and each team's attack and defence strength."""
     league = train.groupBy("league").agg(

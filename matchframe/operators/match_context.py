@@ -230,3 +230,30 @@ def union_leagues(parts) -> DataFrame:
         tagged = df.withColumn("league", F.lit(league)).withColumn("country", F.lit(country))
         out = tagged if out is None else out.unionByName(tagged, allowMissingColumns=True)
     return out
+
+
+SEQUENCE_START = "2017-08-01"
+SEQUENCE_STEP_DAYS = 3
+
+
+def synthetic_sequence(long: DataFrame, start: str = SEQUENCE_START, step_days: int = SEQUENCE_STEP_DAYS) -> DataFrame:
+    """Fill a missing matchday with the match's number within the team-season (kick-off order,
+    then match id), and a missing kick-off with ``start`` plus ``step_days`` per earlier match.
+    ``sequenced`` marks rows whose matchday or date was filled."""
+    w = Window.partitionBy("league", "season_id", "team_id").orderBy(F.col("date_game").asc_nulls_last(), "match_id")
+    n = F.row_number().over(w)
+    day = F.date_add(F.to_date(F.lit(start)), ((n - 1) * step_days).cast("int")).cast("timestamp_ntz")
+    return long.withColumn("_n", n).select(
+        *[c for c in long.columns if c not in ("matchday", "date_game")],
+        F.coalesce(F.col("matchday"), F.col("_n").cast("int")).alias("matchday"),
+        F.coalesce(F.col("date_game"), day).alias("date_game"),
+        (F.col("matchday").isNull() | F.col("date_game").isNull()).alias("sequenced"),
+    )
+
+
+def impute_defaults(df: DataFrame, numeric_fill: float = 0, text_fill: str = "Unknown") -> DataFrame:
+    """Nulls in numeric columns become ``numeric_fill`` and in text columns ``text_fill``; other
+    types are left as they are."""
+    numeric = [f.name for f in df.schema.fields if f.dataType.typeName() in ("integer", "long", "double", "float", "short", "decimal")]
+    text = [f.name for f in df.schema.fields if f.dataType.typeName() == "string"]
+    return df.fillna(numeric_fill, subset=numeric).fillna(text_fill, subset=text)

@@ -56,3 +56,30 @@ def test_team_name_lookup_falls_back(spark):
     got = {r.team_id: r.team_name for r in mc.team_name_lookup(ids, dim).collect()}
     assert got == {"t1": "Alpha", "t9": "Team_t9"}
     assert mc.orphan_rows(ids, dim).select(F.collect_list("team_id")).first()[0] == ["t9"]
+
+
+def test_synthetic_sequence_and_defaults(spark):
+    import datetime as dt
+
+    rows = [
+        ("L", "2019-2020", "t1", "m2", None, dt.datetime(2019, 8, 20, 15)),
+        ("L", "2019-2020", "t1", "m1", 4, dt.datetime(2019, 8, 10, 15)),
+        ("L", "2019-2020", "t1", "m3", None, None),
+    ]
+    long = spark.createDataFrame(rows, "league string, season_id string, team_id string, match_id string, matchday int, date_game timestamp_ntz")
+    got = {r.match_id: r for r in mc.synthetic_sequence(long).collect()}
+    assert got["m1"].matchday == 4 and not got["m1"].sequenced
+    assert got["m2"].matchday == 2 and got["m2"].sequenced
+    assert got["m3"].matchday == 3 and str(got["m3"].date_game) == "2017-08-07 00:00:00"
+    filled = mc.impute_defaults(spark.createDataFrame([(None, None, None)], "a int, b string, c double")).first()
+    assert filled.a == 0 and filled.b == "Unknown" and filled.c == 0.0
+
+
+def test_random_split_is_stable(spark):
+    from matchframe.operators import baselines as bl
+
+    df = spark.createDataFrame([(f"m{i}",) for i in range(2000)], ["match_id"])
+    a = bl.random_split(df).toPandas().set_index("match_id").split
+    b = bl.random_split(df.repartition(7)).toPandas().set_index("match_id").split.reindex(a.index)
+    assert (a == b).all()
+    assert 0.75 < (a == "train").mean() < 0.85
