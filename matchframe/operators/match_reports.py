@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from matchframe.functions.stats import excess_kurtosis, safe_corr, sample_skewness
 from matchframe.operators.features import pair_columns
 from matchframe.operators.prepare import ORDER_COLS
+from matchframe.operators.quantiles import exact_quantiles
 
 DESCRIBE_METRICS = ("ttl_gls", "ttl_sh", "ttl_sot", "ttl_xg", "avg_poss", "pct_pass_cmp", "ttl_tkl", "ttl_yellow_cards")
 SHAPE_METRICS = ("ttl_gls", "ttl_sh")
@@ -49,32 +50,38 @@ def season_coverage(matches: DataFrame) -> DataFrame:
 
 
 def describe_metrics(team_rows: DataFrame, metrics=DESCRIBE_METRICS, keys=("league",)) -> DataFrame:
-    """Count, mean, sample std, min, exact quartiles and max per key and metric."""
-    rows = metric_rows(team_rows, list(keys), metrics)
-    return rows.groupBy(*keys, "metric").agg(
+    """Count, mean, sample std, min, exact quartiles and max per key and metric.
+
+    Quartiles come from per-value counts (``exact_quantiles``), so a league with a very large
+    share of the rows is never buffered in one task."""
+    keys = list(keys)
+    rows = metric_rows(team_rows, keys, metrics)
+    stats = rows.groupBy(*keys, "metric").agg(
         F.count("value").alias("n"),
         F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"),
         F.min("value").alias("min"),
-        F.percentile("value", 0.25).alias("p25"),
-        F.percentile("value", 0.5).alias("p50"),
-        F.percentile("value", 0.75).alias("p75"),
         F.max("value").alias("max"),
     )
+    q = exact_quantiles(rows, [*keys, "metric"], (0.25, 0.5, 0.75), names=("p25", "p50", "p75"))
+    return stats.join(q, [*keys, "metric"], "left").select(
+        *keys, "metric", "n", "mean", "std", "min", "p25", "p50", "p75", "max"
+    )
 
 
 def distribution_shape(team_rows: DataFrame, metrics=SHAPE_METRICS) -> DataFrame:
     """Mean, median, std, bias-corrected skewness and excess kurtosis per league, side and metric."""
     rows = metric_rows(team_rows.filter(F.col("home_away").isin("home", "away")), ["league", "home_away"], metrics)
-    agg = rows.filter(F.col("value").isNotNull()).groupBy("league", "home_away", "metric").agg(
+    keys = ["league", "home_away", "metric"]
+    agg = rows.filter(F.col("value").isNotNull()).groupBy(*keys).agg(
         F.count("value").alias("n"),
         F.avg("value").alias("mean"),
-        F.percentile("value", 0.5).alias("median"),
         F.stddev_samp("value").alias("std"),
         F.stddev_pop("value").alias("_sd"),
         F.skewness("value").alias("_g1"),
         F.kurtosis("value").alias("_g2"),
     )
+    agg = agg.join(exact_quantiles(rows, keys, (0.5,), names=("median",)), keys, "left")
     return agg.select(
         "league",
         "home_away",

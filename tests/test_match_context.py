@@ -83,3 +83,19 @@ def test_random_split_is_stable(spark):
     b = bl.random_split(df.repartition(7)).toPandas().set_index("match_id").split.reindex(a.index)
     assert (a == b).all()
     assert 0.75 < (a == "train").mean() < 0.85
+
+
+def test_exact_quantiles_match_numpy(spark):
+    import numpy as np
+
+    from matchframe.operators.quantiles import exact_quantiles
+
+    rng = np.random.default_rng(4)
+    rows = [("a", float(v)) for v in rng.integers(0, 6, 101)] + [("b", float(v)) for v in rng.normal(size=40)]
+    rows += [("c", 3.0), ("a", None)]
+    df = spark.createDataFrame(rows, "g string, value double")
+    got = {r.g: r for r in exact_quantiles(df, ["g"], (0.05, 0.25, 0.5, 0.9)).collect()}
+    for g in ("a", "b", "c"):
+        vals = np.array([v for k, v in rows if k == g and v is not None])
+        for p in (0.05, 0.25, 0.5, 0.9):
+            assert abs(got[g][f"q{p}"] - np.quantile(vals, p)) < 1e-12
