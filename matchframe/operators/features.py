@@ -265,12 +265,15 @@ def _side_pivot(long: DataFrame, names: list[str]) -> DataFrame:
     return long.groupBy("match_id").agg(*aggs)
 
 
-def feature_table(played: DataFrame, windows=FORM_WINDOWS, per_season_positions: bool = False) -> DataFrame:
+def feature_table(
+    played: DataFrame, windows=FORM_WINDOWS, per_season_positions: bool = False, elo: DataFrame | None = None
+) -> DataFrame:
     """All pre-match feature groups on one row per played match, with the targets.
 
     Keys and targets: league, match_id, season_id, date_game, home_team_id, away_team_id,
     home_goals, away_goals, result. Then Elo (8), form (70), head-to-head (9), positions (12),
-    rest (7) and scoring profile (12) columns.
+    rest (7) and scoring profile (12) columns. ``elo`` takes ``elo_features(played)`` when a
+    caller already has it, so the sequential rating sweep runs once.
     """
     long = team_features_long(played, windows)
     form_names = []
@@ -330,7 +333,7 @@ def feature_table(played: DataFrame, windows=FORM_WINDOWS, per_season_positions:
     gaps["clean_sheet_diff"] = F.col("home_clean_sheet_rate") - F.col("away_clean_sheet_rate")
     gaps["over25_rate_avg"] = (F.col("home_over25_rate") + F.col("away_over25_rate")) / 2.0
     wide = wide.withColumns(gaps)
-    elo = elo_features(played).select(
+    elo = (elo if elo is not None else elo_features(played)).select(
         "match_id",
         "home_elo",
         "away_elo",
@@ -386,7 +389,7 @@ def feature_columns(features: DataFrame) -> list[str]:
     return [c for c in features.columns if c not in FEATURE_KEYS]
 
 
-def post_match_state(played: DataFrame, windows=FORM_WINDOWS) -> DataFrame:
+def post_match_state(played: DataFrame, windows=FORM_WINDOWS, elo: DataFrame | None = None) -> DataFrame:
     """Each team's state right after each of its played matches: Elo, form over the last n matches
     including this one, matches played, signed streak and the match date."""
     long = streak_long(team_long(played))
@@ -400,7 +403,7 @@ def post_match_state(played: DataFrame, windows=FORM_WINDOWS) -> DataFrame:
             F.sum("goals_against").over(frame).cast("long").alias(f"goals_against_last_{n}"),
         ]
     state = long.select("league", "match_id", "team_id", "date_game", F.col("streak_after").alias("current_streak"), *cols)
-    elo = elo_features(played)
+    elo = elo if elo is not None else elo_features(played)
     elo_long = elo.select("match_id", F.lit("home").alias("side"), F.col("home_elo_after").alias("elo")).unionByName(
         elo.select("match_id", F.lit("away").alias("side"), F.col("away_elo_after").alias("elo"))
     )
@@ -412,15 +415,16 @@ def post_match_state(played: DataFrame, windows=FORM_WINDOWS) -> DataFrame:
 STATE_DEFAULTS = {"elo": 1500.0, "total_matches": 0, "current_streak": 0}
 
 
-def fixture_state(upcoming: DataFrame, played: DataFrame, windows=FORM_WINDOWS) -> DataFrame:
+def fixture_state(upcoming: DataFrame, played: DataFrame, windows=FORM_WINDOWS, elo: DataFrame | None = None) -> DataFrame:
     """As-of join: per upcoming fixture and side, the team's state after its last played league
     match strictly before kick-off, plus rest days and earlier meetings of the pair.
 
     Fixture rows are unioned into each team's timeline (sorted before played rows of the same
     kick-off time) and take the latest state with ``last(ignorenulls)``; no pairwise join.
-    Teams without history get Elo 1500, zero form, streak 0 and 7 rest days.
+    Teams without history get Elo 1500, zero form, streak 0 and 7 rest days. ``elo`` takes
+    ``elo_features(played)`` when a caller already has it.
     """
-    state = post_match_state(played, windows)
+    state = post_match_state(played, windows, elo)
     state_cols = [c for c in state.columns if c not in ("league", "match_id", "team_id", "date_game")]
     fx = upcoming.select("league", "match_id", "date_game", "home_team_id", "away_team_id")
     fx_long = fx.select(
