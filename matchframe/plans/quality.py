@@ -93,7 +93,9 @@ def clean_team_match_stats_run(spark: SparkSession, data_dir: str, out_dir: str
     man.write.mode("errorifexists").json(f"{path}/manifest")
     dropped = q.drop_reasons(integrity)
     dropped.write.mode("errorifexists").parquet(f"{path}/dropped")
-    duplicates = raw.count() - rows.count()
+    # one pass: stored rows minus distinct (match, team) keys is what deduplication removed
+    counts = raw.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("match_id", "team_id").alias("k")).first()
+    duplicates = counts["n"] - counts["k"]
     return CleaningRun(
         cleaned=cleaned,
         manifest=spark.read.json(f"{path}/manifest"),
