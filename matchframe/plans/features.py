@@ -10,13 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchframe.operators import features as feat
-from matchframe.operators.prepare import (
-    latest_fixtures,
-    latest_team_rows,
-    played_matches,
-    team_long,
-    team_window,
-)
+from matchframe.operators.prepare import latest_fixtures, played_matches, team_long
 from matchframe.plans.common_sql import MATCHES, TEAM_ORDER, with_ctes
 from matchframe.session import checkpoint_table
 from matchframe.sources import tables

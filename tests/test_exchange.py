@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from matchframe.operators import exchange as ex
 from matchframe.operators import ingest as ing
-from matchframe.operators.prepare import latest_fixtures, latest_team_rows
+from matchframe.operators.prepare import latest_team_rows
 from matchframe.sources import tables
 
 
