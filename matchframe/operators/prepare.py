@@ -72,19 +72,23 @@ def team_long(played: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """
     base = ["league", "match_id", "season_id", "matchday", "date_game"]
 
-    def side(me: str, other: str) -> DataFrame:
-        cols = [F.col(c) for c in base] + [
+    def side(me: str, other: str):
+        fields = [
             F.lit(me).alias("side"),
             F.col(f"{me}_team_id").alias("team_id"),
             F.col(f"{other}_team_id").alias("opponent_id"),
             F.col(f"{me}_goals").alias("goals_for"),
             F.col(f"{other}_goals").alias("goals_against"),
         ]
-        cols += [F.col(f"{me}_{name}").alias(name) for name in extra]
-        cols += [F.col(f"{other}_{name}").alias(f"opp_{name}") for name in extra]
-        return played.select(*cols)
-
-    long = side("home", "away").unionByName(side("away", "home"))
+        fields += [F.col(f"{me}_{name}").alias(name) for name in extra]
+        fields += [F.col(f"{other}_{name}").alias(f"opp_{name}") for name in extra]
+        return F.struct(*fields)
+
+    # both sides from one pass over the matches (a union of two projections would plan the
+    # matches, and their deduplication, twice)
+    long = played.select(*base, F.explode(F.array(side("home", "away"), side("away", "home"))).alias("_side")).select(
+        *base, "_side.*"
+    )
     return long.withColumn(
         "outcome",
         F.when(F.col("goals_for") > F.col("goals_against"), "W")
