@@ -77,7 +77,7 @@ def test_schedule_page_cases(spark):
 
 
 @pytest.mark.skipif(
-    not os.path.exists(os.path.join(os.environ.get("TEST_DATA_DIR", ""), "sf0.1")), reason="needs the sf0.1 tables"
+    not os.path.exists(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")), reason="needs the sf0.1 tables"
 )
 def test_stored_pages_agree_with_schedule(spark):
     d = data_dir("sf0.1")
