@@ -1,13 +1,68 @@
-"""Cleaning a text corpus for training: the stages in order, each over what the last one kept."""
+"""Cleaning a text corpus for training.
+
+Each stage takes the documents that the last one kept. Results are written to the work folder and read
+back in between, so a lost executor repeats no earlier stage.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from matchframe.llm.byte_pairs import encode_texts, vocabulary_path
+from matchframe.llm.containment import find_items
+from matchframe.llm.near_duplicates import near_duplicate_groups
+from matchframe.llm.neighbour_quality import LEAST_SCORE, fit_voters, held_out, score_texts
+from matchframe.llm.secret_ledger import redact, scan_history
+from matchframe.session import checkpoint_table, new_run_dir
+from matchframe.sources.tables import read_table
+
+
+def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents that the quality classifier accepts."""
+    labels = read_table(spark, sf_dir, "labels").filter(~held_out())
+    return score_texts(spark, docs, fit_voters(spark, docs, labels)).filter(F.col("score") >= LEAST_SCORE).select(docs.columns)
+
+
+def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """One document of each group of near-duplicates, the one with the smallest id."""
+    copies = near_duplicate_groups(spark, docs).filter(~F.col("kept")).select("doc_id")
+    return docs.join(checkpoint_table(spark, copies, "copies"), "doc_id", "left_anti").select(docs.columns)
+
+
+def unleaked_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents that hold no item of the benchmark."""
+    leaks = find_items(spark, docs, read_table(spark, sf_dir, "benchmark")).select("doc_id").distinct()
+    return docs.join(checkpoint_table(spark, leaks, "leaks"), "doc_id", "left_anti").select(docs.columns)
+
+
+def redacted_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """All documents, with secrets replaced by a mark."""
+    found = scan_history(spark, docs, new_run_dir(spark, "secret-ledger"), new_ledger=True)
+    found = found.filter(F.size("spans") > 0).select("doc_id", "spans").dropDuplicates(["doc_id"])
+    marked = docs.join(checkpoint_table(spark, found, "secrets"), "doc_id", "left")
+    text = F.when(F.col("spans").isNotNull(), redact(F.col("text"), F.col("spans"))).otherwise(F.col("text"))
+    size = F.when(F.col("spans").isNotNull(), F.length(text)).otherwise(F.col("n_chars"))
+    return marked.withColumns({"text": text, "n_chars": size.cast(docs.schema["n_chars"].dataType)}).select(docs.columns)
+
+
+def encoded_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """All documents with the token ids of their text."""
+    return encode_texts(spark, docs, vocabulary_path())
+
 
-STAGES = []
+STAGES = [
+    ("quality", good_documents),
+    ("near-duplicates", distinct_documents),
+    ("decontamination", unleaked_documents),
+    ("secrets", redacted_documents),
+    ("tokens", encoded_documents),
+]
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents; each result is written and read back for the next."""
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    """Apply all stages to the documents table in ``sf_dir``."""
+    docs = read_table(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        docs = checkpoint_table(spark, stage(spark, docs, sf_dir), f"corpus-{name}")
     return docs
