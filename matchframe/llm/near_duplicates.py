@@ -9,8 +9,9 @@ known, estimates the similarity, and pairs that pass are confirmed on their full
 Hot groups stay cheap. Documents with equal sets form one class and enter the search once. In a
 bucket not all pairs are compared: a few hubs, the documents that collide most often and so lie
 nearest to the middle of their group, are compared with every member. Members that end up in one
-component need no further comparison; for the rest new hubs follow, twice as many each time, until
-every pair of a bucket is either compared or already connected. No candidate is dropped.
+component need no further comparison; for the rest new hubs follow, twice as many each time, or all
+pairs once these are few for each member. In the end every pair of a bucket is either compared or
+already connected. No candidate is dropped.
 
 With 50 bands of 5 registers a pair at similarity 0.75 is missed with probability 2e-6.
 """
@@ -35,6 +36,7 @@ SPACING = 1.001
 #: Estimates this far below the threshold are still confirmed: over five standard errors.
 MARGIN = 0.15
 FIRST_HUBS = 4
+PAIRS_PER_ROW = 20
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -156,20 +158,29 @@ def linked_sets(spark: SparkSession, texts: DataFrame, sketches: DataFrame, leas
         spark, members.join(middle, "_id").select("_id", "key", "met", F.col("_id").alias("component")), "band-open"
     )
     hubs, links, found = FIRST_HUBS, None, None
-    while not members.isEmpty():
-        by_middle = Window.partitionBy("key").orderBy(F.desc("met"), "_id")
-        chosen = members.withColumn("place", F.row_number().over(by_middle)).filter(F.col("place") <= hubs)
-        chosen = checkpoint_table(
-            spark, chosen.select("key", F.col("_id").alias("b"), F.col("component").alias("of_b")), "band-hubs"
-        )
-        pairs = members.join(chosen, "key").filter("component <> of_b")
+    while True:
+        n = F.col("count")
+        open_ = members.groupBy("key").count().agg(F.sum(n).alias("rows"), F.sum(n * (n - 1) / 2).alias("pairs")).first()
+        if not open_["rows"]:
+            break
+        # hubs spare the pairs of large groups; once few pairs are left for each row, compare them all
+        last = open_["pairs"] <= PAIRS_PER_ROW * open_["rows"]
+        chosen = members
+        if not last:
+            by_middle = Window.partitionBy("key").orderBy(F.desc("met"), "_id")
+            chosen = members.withColumn("place", F.row_number().over(by_middle)).filter(F.col("place") <= hubs)
+            chosen = checkpoint_table(spark, chosen.drop("place"), "band-hubs")
+        other = chosen.select("key", F.col("_id").alias("b"), F.col("component").alias("of_b"))
+        pairs = members.join(other, "key").filter("component <> of_b")
         pairs = pairs.select(F.least("_id", "b").alias("a"), F.greatest("_id", "b").alias("b")).distinct()
         new = confirm_pairs(pairs.join(side("a"), "a").join(side("b"), "b"), least_percent)
         links = checkpoint_table(spark, new if links is None else links.unionByName(new), "near-links")
         found = checkpoint_table(spark, components(spark, links), "near-components")
+        if last:
+            break
         # a hub has met its whole bucket; buckets whose other members are connected are done
-        left = members.join(chosen.select("key", F.col("b").alias("_id")), ["key", "_id"], "left_anti")
-        left = left.drop("component").join(found.withColumnRenamed("node", "_id"), "_id", "left")
+        left = members.join(chosen.select("key", "_id"), ["key", "_id"], "left_anti").drop("component")
+        left = left.join(found.withColumnRenamed("node", "_id"), "_id", "left")
         left = checkpoint_table(spark, left.withColumn("component", F.coalesce("component", "_id")), "band-left")
         split = left.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x <> y")
         members = checkpoint_table(spark, left.join(split.select("key"), "key", "left_semi"), "band-open")
