@@ -20,7 +20,7 @@ def _star(links: DataFrame, large: bool) -> DataFrame:
     out = moved.select(F.col("b").alias("a"), F.col("least").alias("b"))
     if not large:
         out = out.unionByName(least.select("a", F.col("least").alias("b")))
-    return out.filter("a <> b").distinct()
+    return out.filter("a <> b")
 
 
 def components(spark: SparkSession, links: DataFrame) -> DataFrame:
@@ -33,7 +33,7 @@ def components(spark: SparkSession, links: DataFrame) -> DataFrame:
     links = checkpoint_table(spark, links.select("a", "b").filter("a <> b").distinct(), "links")
     before, now = None, mark(links)
     while before != now:
-        links = checkpoint_table(spark, _star(_star(links, True), False), "links")
+        links = checkpoint_table(spark, _star(_star(links, True), False).distinct(), "links")
         before, now = now, mark(links)
     found = links.groupBy("a").agg(F.min("b").alias("component")).withColumnRenamed("a", "node")
     return found.unionByName(links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())

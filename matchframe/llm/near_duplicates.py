@@ -8,8 +8,8 @@ known, estimates the similarity, and pairs that pass are confirmed on their full
 
 Hot groups stay cheap. Documents with equal sets form one class and enter the search once. In a
 bucket not all pairs are compared: a few hubs, the documents that collide most often and so lie
-nearest to the middle of their group, are compared with every member. Members that end up in one
-component need no further comparison; for the rest new hubs follow, twice as many each time, or all
+nearest to the middle of their group, are compared with every member. Members that link to one hub
+are connected and need no further comparison; for the rest new hubs follow, twice as many each time, or all
 pairs once these are few for each member. In the end every pair of a bucket is either compared or
 already connected. No candidate is dropped.
 
@@ -157,7 +157,7 @@ def linked_sets(spark: SparkSession, texts: DataFrame, sketches: DataFrame, leas
     members = checkpoint_table(
         spark, members.join(middle, "_id").select("_id", "key", "met", F.col("_id").alias("component")), "band-open"
     )
-    hubs, links, found = FIRST_HUBS, None, None
+    hubs, links = FIRST_HUBS, None
     while True:
         n = F.col("count")
         open_ = members.groupBy("key").count().agg(F.sum(n).alias("rows"), F.sum(n * (n - 1) / 2).alias("pairs")).first()
@@ -172,20 +172,22 @@ def linked_sets(spark: SparkSession, texts: DataFrame, sketches: DataFrame, leas
             chosen = checkpoint_table(spark, chosen.drop("place"), "band-hubs")
         other = chosen.select("key", F.col("_id").alias("b"), F.col("component").alias("of_b"))
         pairs = members.join(other, "key").filter("component <> of_b")
-        pairs = pairs.select(F.least("_id", "b").alias("a"), F.greatest("_id", "b").alias("b")).distinct()
+        pairs = (pairs.filter("_id < b") if last else pairs).select(F.col("_id").alias("a"), "b").distinct()
         new = confirm_pairs(pairs.join(side("a"), "a").join(side("b"), "b"), least_percent)
         links = checkpoint_table(spark, new if links is None else links.unionByName(new), "near-links")
-        found = checkpoint_table(spark, components(spark, links), "near-components")
         if last:
             break
-        # a hub has met its whole bucket; buckets whose other members are connected are done
+        # a hub has met its whole bucket; members linked to one hub are connected and need no comparison
+        found = links.join(middle.withColumnRenamed("_id", "b"), "b").groupBy(F.col("a").alias("node"))
+        found = found.agg(F.max(F.struct("met", "b"))["b"].alias("component"))
         left = members.join(chosen.select("key", "_id"), ["key", "_id"], "left_anti").drop("component")
         left = left.join(found.withColumnRenamed("node", "_id"), "_id", "left")
         left = checkpoint_table(spark, left.withColumn("component", F.coalesce("component", "_id")), "band-left")
         split = left.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x <> y")
         members = checkpoint_table(spark, left.join(split.select("key"), "key", "left_semi"), "band-open")
         hubs *= 2
-    return found if found is not None else spark.createDataFrame([], "node bigint, component bigint")
+    links = links if links is not None else spark.createDataFrame([], "a bigint, b bigint")
+    return checkpoint_table(spark, components(spark, links), "near-components")
 
 
 def near_duplicate_groups(
