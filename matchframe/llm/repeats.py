@@ -10,8 +10,8 @@ mostly share one. The windows of one anchor form a block, and only blocks are ex
    leaves only documents with a chance of repeats.
 2. A block whose whole content is found again is repeated as a whole.
 3. Blocks that share an anchor but not all their content lie at the ends of repeats. There, matches
-   are extended from the anchor token by token in both directions, by comparing the windows of one
-   document for each distinct block.
+   are extended from the anchor in both directions, by comparing the windows of one document for each
+   distinct block: first in groups, then one by one where a group agrees in part.
 
 All groups are pre-aggregated before they are shuffled, and no pairs of documents are formed, so a
 passage held by a large share of all documents costs one row for each of them.
@@ -97,9 +97,9 @@ def sliding_least(x: np.ndarray, width: int) -> np.ndarray:
 
 def anchor_blocks(tokens: np.ndarray, at: np.ndarray, kind: Passages) -> tuple[np.ndarray, ...]:
     """Blocks of the texts in one piece: text, first window (from the piece's start), number of
-    windows, hash of the anchor and hash of the content."""
+    windows, tokens before the anchor, hash of the anchor and hash of the content."""
     if len(tokens) < kind.window:
-        return tuple(np.zeros(0, np.int64) for _ in range(5))
+        return tuple(np.zeros(0, np.int64) for _ in range(6))
     hashed = Windows(tokens)
     grams = hashed.hashes(np.arange(len(tokens) - kind.seed + 1), kind.seed)
     bits = np.uint64(len(tokens).bit_length())
@@ -112,7 +112,7 @@ def anchor_blocks(tokens: np.ndarray, at: np.ndarray, kind: Passages) -> tuple[n
     new = np.flatnonzero((np.diff(anchor, prepend=-1) != 0) | (np.diff(text, prepend=-1) != 0))
     count = np.diff(np.append(new, len(starts)))
     first = starts[new]
-    return text[new], first, count, grams[anchor[new]], hashed.hashes(first, count + kind.window - 1)
+    return text[new], first, count, anchor[new] - first, grams[anchor[new]], hashed.hashes(first, count + kind.window - 1)
 
 
 def pieces(tokens: np.ndarray, at: np.ndarray, kind: Passages) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -125,7 +125,9 @@ def pieces(tokens: np.ndarray, at: np.ndarray, kind: Passages) -> Iterator[tuple
         yield start, part, np.array([0, len(part)])
 
 
-BLOCKS = "array<struct<start:int,windows:int,seed:bigint,content:bigint>>"
+BLOCKS = "array<struct<start:int,windows:int,lead:int,seed:bigint,content:bigint>>"
+#: How many successive windows are first compared as one.
+GROUP = 16
 
 
 def text_blocks(docs: DataFrame, kind: Passages) -> DataFrame:
@@ -139,16 +141,17 @@ def text_blocks(docs: DataFrame, kind: Passages) -> DataFrame:
                 for start, part, part_at in pieces(tokens, tokens_at, kind):
                     text, first, *rest = anchor_blocks(part, part_at, kind)
                     parts.append((text, first + start - tokens_at[text], *rest))
-                text, first, count, seed, content = (np.concatenate(x) for x in zip(*parts, strict=True))
+                text, first, count, lead, seed, content = (np.concatenate(x) for x in zip(*parts, strict=True))
                 ends = np.cumsum(np.bincount(text, minlength=len(at) - 1))
                 struct = pa.StructArray.from_arrays(
                     [
                         pa.array(first.astype(np.int32)),
                         pa.array(count.astype(np.int32)),
+                        pa.array(lead.astype(np.int32)),
                         pa.array(seed.view(np.int64)),
                         pa.array(content.view(np.int64)),
                     ],
-                    names=["start", "windows", "seed", "content"],
+                    names=["start", "windows", "lead", "seed", "content"],
                 )
                 digests = []
                 for a, b, n in zip(at[:-1], at[1:], np.diff(tokens_at), strict=True):
@@ -166,31 +169,46 @@ def text_blocks(docs: DataFrame, kind: Passages) -> DataFrame:
     return docs.mapInArrow(blocks, f"_id bigint, n_tokens bigint, kept_sha256 string, blocks {BLOCKS}")
 
 
-def block_windows(texts: DataFrame, kind: Passages) -> DataFrame:
-    """From (_id, _text, blocks): one row per window of each block: _id, start, weight, open, hash."""
+def window_groups(texts: DataFrame, kind: Passages, size: int) -> DataFrame:
+    """From (_id, _text, blocks): the windows of each block in groups of ``size`` successive ones.
 
-    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    Groups are counted from the anchor, so equal windows lie at the same place of their groups. Columns:
+    _id, start, windows, lead, weight, open, ``inner``, the hash of what all windows of the group have in
+    common, and ``outer``, the hash of all they cover.
+    """
+
+    def groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k in range(batch.num_rows):
                 tokens, _ = kind.tokens(*text_buffers(batch.column(1).slice(k, 1)))
                 own = batch.column(2).slice(k, 1).flatten()
-                start, count, weight, open_ = (own.field(c).to_numpy(zero_copy_only=False) for c in range(4))
+                start, count, lead, weight, open_ = (own.field(c).to_numpy(zero_copy_only=False) for c in range(5))
                 ends = np.cumsum(count)
-                order = np.repeat(np.arange(len(count)), count)
-                place = np.arange(ends[-1]) - (ends - count)[order] + start[order]
-                found = Windows(tokens).hashes(place, kind.window)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(np.full(len(place), batch.column(0)[k].as_py())),
-                        pa.array(place.astype(np.int32)),
-                        pa.array(weight[order]),
-                        pa.array(open_[order]),
-                        pa.array(found.view(np.int64)),
-                    ],
-                    names=["_id", "start", "weight", "open", "hash"],
-                )
-
-    return texts.mapInArrow(windows, "_id bigint, start int, weight bigint, open boolean, hash bigint")
+                block = np.repeat(np.arange(len(count)), count)
+                anchor = (start + lead).astype(np.int64)[block]
+                place = np.arange(ends[-1]) - (ends - count)[block] + start[block]
+                group = (place - anchor) // size
+                new = np.flatnonzero((np.diff(group, prepend=group[0] - 1) != 0) | (np.diff(block, prepend=-1) != 0))
+                first, many, block = place[new], np.diff(np.append(new, len(place))), block[new]
+                aligned = anchor[new] + group[new] * size
+                hashed = Windows(tokens)
+                inner = hashed.hashes(aligned + size - 1, kind.window - size + 1)
+                outer = mixed(hashed.hashes(first, many + kind.window - 1) + (first - aligned).astype(np.uint64))
+                columns = {
+                    "_id": np.full(len(first), batch.column(0)[k].as_py()),
+                    "start": first.astype(np.int32),
+                    "windows": many.astype(np.int32),
+                    "lead": (anchor[new] - first).astype(np.int32),
+                    "weight": weight[block],
+                    "open": open_[block],
+                    "inner": inner.view(np.int64),
+                    "outer": outer.view(np.int64),
+                }
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns.values()], names=list(columns))
+
+    return texts.mapInArrow(
+        groups, "_id bigint, start int, windows int, lead int, weight bigint, open boolean, inner bigint, outer bigint"
+    )
 
 
 def cut_texts(texts: DataFrame, kind: Passages) -> DataFrame:
@@ -240,10 +258,11 @@ def repeated_passages(
         .agg(F.count(F.lit(1)).alias("n"), (F.min("content") != F.max("content")).alias("differ"))
         .filter("n > 1")
     )
+    seeds = checkpoint_table(spark, seeds, "passage-seeds")
     shared = checkpoint_table(spark, blocks.join(seeds.select("seed", "differ"), "seed"), "passage-shared")
 
     same = shared.groupBy("seed", "content").agg(
-        F.count(F.lit(1)).alias("weight"), F.min(F.struct("_id", "start", "windows")).alias("first"), F.first("differ").alias("differ")
+        F.count(F.lit(1)).alias("weight"), F.min(F.struct("_id", "start", "windows", "lead")).alias("first"), F.first("differ").alias("differ")
     )
     same = checkpoint_table(spark, same, "passage-contents")
     copied = same.filter("weight > 1").select("seed", "content", F.col("first._id").alias("owner"))
@@ -255,16 +274,23 @@ def repeated_passages(
     ends = same.filter("differ").select(
         "first.*", "weight", (F.lit(True) if kind.earlier else F.col("weight") == 1).alias("open")
     )
-    ends = ends.groupBy("_id").agg(F.collect_list(F.struct("start", "windows", "weight", "open")).alias("blocks"))
     involved = shared.select("_id").distinct()
     held = checkpoint_table(spark, texts.join(involved, "_id", "left_semi").dropDuplicates(["_id"]), "passage-texts")
-    windows = checkpoint_table(spark, block_windows(held.join(ends, "_id"), kind), "passage-windows")
-    met = windows.groupBy("hash").agg(F.sum("weight").alias("n"), F.min("_id").alias("owner")).filter("n > 1")
-    partly = windows.filter("open").join(met, "hash")
-    if kind.earlier:
-        partly = partly.filter("owner < _id")
-
-    runs = whole.select("_id", "start", "windows").unionByName(partly.select("_id", "start", F.lit(1).alias("windows")))
+    runs = whole.select("_id", "start", "windows")
+    for size in (GROUP, 1):
+        listed = F.collect_list(F.struct("start", "windows", "lead", "weight", "open")).alias("blocks")
+        groups = window_groups(held.join(ends.groupBy("_id").agg(listed), "_id"), kind, size)
+        groups = checkpoint_table(spark, groups, "passage-groups")
+        met = groups.groupBy("inner").agg(
+            F.sum("weight").alias("n"), F.min("_id").alias("owner"), (F.min("outer") != F.max("outer")).alias("differ")
+        )
+        met = checkpoint_table(spark, met.filter("n > 1").drop("n"), "passage-met")
+        found = groups.join(met, "inner")
+        alike = found.filter("open and not differ")
+        if kind.earlier:
+            alike = alike.filter("owner < _id")
+        runs = runs.unionByName(alike.select("_id", "start", "windows"))
+        ends = found.filter("differ")
     runs = runs.groupBy("_id").agg(F.collect_list(F.struct("start", "windows")).alias("runs"))
     cut = checkpoint_table(spark, cut_texts(held.join(runs, "_id"), kind), "passage-cuts")
     return base.select("_id", "n_tokens", "kept_sha256").join(cut, "_id", "left").select(
