@@ -40,7 +40,7 @@ def result_code(home_goals, away_goals) -> Column:
 
 def coerce_count(c) -> Column:
     """A number or numeric text truncated to a whole number; null, ``NA`` and junk give 0."""
-    return F.coalesce(F.expr(f"try_cast({_sql(c)} as double)").cast("long"), F.lit(0).cast("long"))
+    return F.coalesce(F.expr(f"try_cast({_sql(c)} as double)").try_cast("long"), F.lit(0).cast("long"))
 
 
 def coerce_double(c) -> Column:

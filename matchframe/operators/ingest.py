@@ -80,7 +80,7 @@ def parse_json(body: Column, schema: T.DataType) -> Column:
 def number(c: Column, kind: str) -> Column:
     """A JSON number kept as ``kind``; ``"NA"``, other text, null or absent give null."""
     as_double = c.try_cast("double")
-    return as_double if kind == "double" else as_double.cast(kind)
+    return as_double if kind == "double" else as_double.try_cast(kind)
 
 
 def parsed_documents(docs: DataFrame, stats=DOCUMENT_STATS) -> DataFrame:
@@ -98,7 +98,7 @@ def document_team_rows(parsed: DataFrame, stats=DOCUMENT_STATS) -> DataFrame:
         F.element_at(parts, 2).alias("league"),
         F.coalesce(info["match_id"], F.col("doc.match_id")).alias("match_id"),
         F.coalesce(info["season_id"], F.col("doc.temporada"), F.element_at(parts, 3)).alias("season_id"),
-        info["matchday"].try_cast("double").cast("int").alias("matchday"),
+        info["matchday"].try_cast("double").try_cast("int").alias("matchday"),
         F.try_to_timestamp(info["date_game"], F.lit("yyyy-MM-dd HH:mm:ss")).cast("timestamp_ntz").alias("date_game"),
         info["home_team_score"].alias("_hs"),
         info["away_team_score"].alias("_as"),
@@ -117,7 +117,7 @@ def document_team_rows(parsed: DataFrame, stats=DOCUMENT_STATS) -> DataFrame:
         F.col("t.team_id").alias("team_id"),
         F.col("t.team_name").alias("team_name"),
         side.alias("home_away"),
-        score.try_cast("double").cast("int").alias("team_score"),
+        score.try_cast("double").try_cast("int").alias("team_score"),
     ]
     cols += [number(F.col(f"t.{n}"), kind).alias(n) for n, kind in stats.items()]
     return base.filter(F.col("t.team_id").isNotNull()).select(*cols, "doc_path", "modified_at")
@@ -131,14 +131,14 @@ def document_matches(parsed: DataFrame) -> DataFrame:
         F.coalesce(info["match_id"], F.col("doc.match_id")).alias("match_id"),
         F.element_at(parts, 2).alias("league"),
         F.coalesce(info["season_id"], F.col("doc.temporada"), F.element_at(parts, 3)).alias("season_id"),
-        info["matchday"].try_cast("double").cast("int").alias("matchday"),
+        info["matchday"].try_cast("double").try_cast("int").alias("matchday"),
         F.try_to_timestamp(info["date_game"], F.lit("yyyy-MM-dd HH:mm:ss")).cast("timestamp_ntz").alias("date_game"),
         info["home_team"].alias("home_team"),
         info["away_team"].alias("away_team"),
         info["home_team_id"].alias("home_team_id"),
         info["away_team_id"].alias("away_team_id"),
-        info["home_team_score"].try_cast("double").cast("int").alias("home_team_score"),
-        info["away_team_score"].try_cast("double").cast("int").alias("away_team_score"),
+        info["home_team_score"].try_cast("double").try_cast("int").alias("home_team_score"),
+        info["away_team_score"].try_cast("double").try_cast("int").alias("away_team_score"),
         "doc_path",
         "modified_at",
     )
@@ -473,7 +473,7 @@ PLAYER_TOTALS = {
 
 
 def _count_value(c: Column) -> Column:
-    return F.coalesce(c.try_cast("double").cast("long"), F.lit(0).cast("long"))
+    return F.coalesce(c.try_cast("double").try_cast("long"), F.lit(0).cast("long"))
 
 
 def match_team_totals(responses: DataFrame, totals: dict = PLAYER_TOTALS) -> DataFrame:

@@ -173,7 +173,7 @@ def schedule_rows(cells: DataFrame, table_prefix: str = "sched") -> DataFrame:
     return wide.withColumn("_date", date).select(
         F.element_at(parts, 1).try_cast("bigint").alias("league_id"),
         F.element_at(parts, 2).alias("season_id"),
-        F.col("gameweek").try_cast("double").cast("int").alias("matchday"),
+        F.col("gameweek").try_cast("double").try_cast("int").alias("matchday"),
         F.try_to_timestamp(when, F.lit("yyyy-MM-dd HH:mm")).cast("timestamp_ntz").alias("date_game"),
         F.trim("home_team").alias("home_team"),
         F.trim("away_team").alias("away_team"),

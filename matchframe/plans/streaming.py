@@ -13,14 +13,10 @@ from matchframe.sources import tables
 from matchframe.streaming import events as ev
 
 
-def _log(data_dir: str) -> tuple[str, str]:
-    return data_dir.rstrip("/"), "chain_events.parquet"
-
-
 def event_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The message log as a clean append-only table: parsed, repeats and unparseable rows dropped."""
     root = new_run_dir(spark, "event-feed")
-    return ev.run_event_feed(spark, _log(data_dir), root).select(*ev.EVENT_COLUMNS)
+    return ev.run_event_feed(spark, tables.table_path(data_dir, "chain_events"), root).select(*ev.EVENT_COLUMNS)
 
 
 EVENTS_CTE = """ev AS (
@@ -36,7 +32,7 @@ EVENT_FEED_SQL = "WITH " + EVENTS_CTE + "\nSELECT * FROM ev"
 def event_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running message count, latest message, last update time and distinct senders."""
     root = new_run_dir(spark, "event-state")
-    return ev.run_event_latest_state(spark, _log(data_dir), root)
+    return ev.run_event_latest_state(spark, tables.table_path(data_dir, "chain_events"), root)
 
 
 EVENT_LATEST_STATE_SQL = (
@@ -53,7 +49,7 @@ def event_receipt_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events joined to receipts: successes, failures, gas used, cost and fewest confirmations."""
     root = new_run_dir(spark, "event-receipts")
     receipts = tables.read_table(spark, data_dir, "tx_receipts")
-    return ev.run_event_receipt_summary(spark, _log(data_dir), receipts, root)
+    return ev.run_event_receipt_summary(spark, tables.table_path(data_dir, "chain_events"), receipts, root)
 
 
 EVENT_RECEIPT_SUMMARY_SQL = (

@@ -1,13 +1,8 @@
 """Structured Streaming jobs over the append-only message log and its transaction receipts.
 
 * ``clean_events`` is the shared stream: events parsed (epoch seconds or milliseconds to a
-  timestamp, unparseable rows dropped) and repeats of a (tx_hash, log_index) dropped with
-  ``dropDuplicatesWithinWatermark``. The watermark is on the arrival time ``received_at``, not on
-  the event time, so events that are late by their own clock are still kept; only the state
-  needed to recognise a repeat expires, after ``repeat_horizon``. A repeat that arrives later than
-  that after its first delivery would be kept twice, so the horizon must exceed the longest
-  redelivery gap of the feed. Which of two deliveries arriving in the same micro-batch is kept is
-  not specified.
+  timestamp, unparseable rows dropped) and repeats of a (tx_hash, log_index) dropped, however late
+  they come. Which of two deliveries arriving in the same micro-batch is kept is not specified.
 * ``event_feed`` appends the clean events to a Parquet table through the file sink, whose commit
   log makes the output exactly-once across restarts from the checkpoint.
 * ``event_latest_state`` keeps running totals with a ``foreachBatch`` sink: each micro-batch
@@ -27,19 +22,18 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-REPEAT_HORIZON = "7 days"
 MILLISECOND_THRESHOLD = 10**11
 EVENT_COLUMNS = ["tx_hash", "log_index", "block_number", "sender", "message", "event_time"]
 
 
-def event_stream(spark: SparkSession, source: tuple[str, str]) -> DataFrame:
+def event_stream(spark: SparkSession, source: str | tuple[str, str]) -> DataFrame:
     """The message log read as a file stream with the stored schema.
 
-    ``source`` is (folder, file name pattern): new files matching the pattern in the folder are
-    picked up by later runs."""
-    folder, pattern = source
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
-    return spark.readStream.schema(schema).option("pathGlobFilter", pattern).parquet(folder)
+    ``source`` is the path of a table, stored as one file or as a folder of part files, or (folder, file
+    name pattern). New files in the folder are picked up by later runs."""
+    path, options = (source, {}) if isinstance(source, str) else (source[0], {"pathGlobFilter": source[1]})
+    schema = spark.read.options(**options).parquet(path).schema
+    return spark.readStream.schema(schema).options(**options).parquet(path)
 
 
 def event_time(ts_seconds) -> F.Column:
@@ -48,8 +42,12 @@ def event_time(ts_seconds) -> F.Column:
     return F.timestamp_seconds(F.when(ts > MILLISECOND_THRESHOLD, ts / 1000.0).otherwise(ts))
 
 
-def clean_events(raw: DataFrame, repeat_horizon: str = REPEAT_HORIZON) -> DataFrame:
-    """Parsed events with repeats of a (tx_hash, log_index) dropped; works on streams and tables."""
+def clean_events(raw: DataFrame) -> DataFrame:
+    """Parsed events with repeats of a (tx_hash, log_index) dropped; works on streams and tables.
+
+    Late events are kept and repeats are dropped however late they come, so a stream remembers every
+    key. The keys are spread over the shuffle partitions; for long-running streams choose the RocksDB
+    state store, which keeps them on disk."""
     parsed = raw.filter(F.col("ts_seconds").isNotNull()).select(
         "tx_hash",
         "log_index",
@@ -59,12 +57,10 @@ def clean_events(raw: DataFrame, repeat_horizon: str = REPEAT_HORIZON) -> DataFr
         event_time("ts_seconds").alias("event_time"),
         F.col("received_at").cast("timestamp").alias("received_at"),
     )
-    if raw.isStreaming:
-        return parsed.withWatermark("received_at", repeat_horizon).dropDuplicatesWithinWatermark(["tx_hash", "log_index"])
     return parsed.dropDuplicates(["tx_hash", "log_index"])
 
 
-def run_event_feed(spark: SparkSession, source: tuple[str, str], root: str) -> DataFrame:
+def run_event_feed(spark: SparkSession, source: str | tuple[str, str], root: str) -> DataFrame:
     """Append newly arrived clean events to ``root``/table; resume from ``root``/checkpoint."""
     query = (
         clean_events(event_stream(spark, source))
@@ -120,7 +116,7 @@ def _latest_state_batch(root: str):
     return apply
 
 
-def run_event_latest_state(spark: SparkSession, source: tuple[str, str], root: str) -> DataFrame:
+def run_event_latest_state(spark: SparkSession, source: str | tuple[str, str], root: str) -> DataFrame:
     """Fold newly arrived clean events into the running state under ``root``; return the state."""
     query = (
         clean_events(event_stream(spark, source))
@@ -167,7 +163,7 @@ def _snapshot_batch(root: str):
     return apply
 
 
-def run_event_receipt_summary(spark: SparkSession, source: tuple[str, str], receipts: DataFrame, root: str) -> DataFrame:
+def run_event_receipt_summary(spark: SparkSession, source: str | tuple[str, str], receipts: DataFrame, root: str) -> DataFrame:
     """Stream events joined to receipts into running totals under ``root``; return the totals.
 
     Confirmations of an event are head - block + 1 with head the greatest event block, so the

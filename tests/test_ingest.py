@@ -91,3 +91,11 @@ def test_insert_if_absent_counts(spark):
     assert first.skipped == deliveries.count() - n_keys
     second = ingest.insert_fixtures_if_absent_run(spark, deliveries, root)
     assert second.inserted == 0 and second.table.count() == n_keys
+
+
+def test_odd_numbers_as_text_give_null(spark):
+    # made-up values that parse as doubles but fit no whole number
+    from matchframe.operators.ingest import number
+
+    rows = spark.createDataFrame([("NaN",), ("Infinity",), ("1e30",), ("NA",), ("7.0",)], "v string")
+    assert [r[0] for r in rows.select(number(rows.v, "bigint")).collect()] == [None, None, None, None, 7]

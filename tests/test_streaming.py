@@ -69,3 +69,18 @@ def test_receipt_summary_counts(spark):
     out = ev.run_event_receipt_summary(spark, (d, "chain_events.parquet"), receipts, root).first()
     assert out["events"] == out["successes"] + out["failures"]
     assert out["min_confirmations"] == 1
+
+
+def test_late_events_stay_and_late_repeats_go(spark, tmp_path):
+    # made-up messages; the table is stored as a folder of part files
+    path = str(tmp_path / "log.parquet")
+    schema = "tx_hash string, log_index int, block_number bigint, sender string, message string, ts_seconds bigint, received_at timestamp_ntz"
+
+    def deliver(*rows):
+        parsed = spark.createDataFrame([(h, 0, 1, "s", "m", 1_700_000_000, at) for h, at in rows], schema.replace("timestamp_ntz", "string"))
+        parsed.withColumn("received_at", F.col("received_at").cast("timestamp_ntz")).coalesce(1).write.mode("append").parquet(path)
+        return sorted(r["tx_hash"] for r in ev.run_event_feed(spark, path, str(tmp_path / "feed")).collect())
+
+    assert deliver(("a", "2024-03-01"), ("b", "2024-03-02")) == ["a", "b"]
+    assert deliver(("c", "2024-06-01")) == ["a", "b", "c"]
+    assert deliver(("d", "2024-01-01"), ("a", "2024-07-01")) == ["a", "b", "c", "d"]
