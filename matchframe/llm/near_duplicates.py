@@ -7,11 +7,14 @@ candidates. The likelihood of the registers that are larger, smaller and equal,
 known, estimates the similarity, and pairs that pass are confirmed on their full sets.
 
 Hot groups stay cheap. Documents with equal sets form one class and enter the search once. In a
-bucket not all pairs are compared: a few hubs, the documents that collide most often and so lie
-nearest to the middle of their group, are compared with every member. Members that link to one hub
-are connected and need no further comparison; for the rest new hubs follow, twice as many each time, or all
-pairs once these are few for each member. In the end every pair of a bucket is either compared or
-already connected. No candidate is dropped.
+bucket not all pairs are compared. First every member meets one hub, the document that collides most
+often and so lies nearest to the middle of its group. Members that are then connected, over whatever
+links, need no further comparison. What is left are strays outside the largest component of their
+bucket: these meet all members of other components, at once if these are few for each member,
+else a growing number of them at a time. In the end every pair of a bucket is either compared or
+already connected. Documents that merely share a passage also meet in buckets; set sizes and the
+lowest bit of each register, which differs in half of all registers that disagree, tell most of them
+apart before any text is moved. No candidate that could be linked is dropped.
 
 With 50 bands of 5 registers a pair at similarity 0.75 is missed with probability 2e-6.
 """
@@ -22,6 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -35,8 +39,11 @@ BANDS, ROWS = 50, 5
 SPACING = 1.001
 #: Estimates this far below the threshold are still confirmed: over five standard errors.
 MARGIN = 0.15
-FIRST_HUBS = 4
-PAIRS_PER_ROW = 20
+#: All strays are compared at once if that makes at most so many comparisons of bits for each member of a bucket.
+COMPARISONS_PER_ROW = 1000
+#: Bytes of text whose shingles are held at once, beside a single longer text.
+PIECE = 1_000_000
+BITS = ["bits_0", "bits_1", "bits_2", "bits_3"]
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -89,21 +96,24 @@ def joint_similarity(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndar
 
 
 def sketch_texts(docs: DataFrame) -> DataFrame:
-    """From (_id, _text): _id, n_shingles, two hashes of the set, and its registers (null if empty)."""
-    schema = "_id bigint, n_shingles bigint, set_a bigint, set_b bigint, registers binary"
+    """From (_id, _text): _id, n_shingles, two hashes of the set, its registers (null if empty) and their lowest bits."""
+    schema = "_id bigint, n_shingles bigint, set_a bigint, set_b bigint, registers binary, " + ", ".join(f"{b} bigint" for b in BITS)
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, flat, at in text_runs(batch.column(1), 500_000):
+            for row, flat, at in text_runs(batch.column(1), PIECE // 2):
                 hashes, counts = shingle_sets(flat, at)
                 some = counts > 0
                 sums = np.zeros((2, len(counts)), dtype=np.uint64)
                 data = np.full(len(counts), None, dtype=object)
+                bits = np.zeros((len(counts), 8 * len(BITS)), dtype=np.uint8)
                 if some.any():
                     starts = (np.cumsum(counts) - counts)[some]
                     sums[0, some] = np.add.reduceat(hashes, starts)
                     sums[1, some] = np.add.reduceat(mixed(hashes), starts)
-                    data[some] = [r.tobytes() for r in registers(hashes, counts[some])]
+                    rows = registers(hashes, counts[some])
+                    data[some] = [r.tobytes() for r in rows]
+                    bits[some, : (rows.shape[1] + 7) // 8] = np.packbits((rows & 1).astype(np.uint8), axis=1)
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0).slice(row, len(counts)),
@@ -111,13 +121,22 @@ def sketch_texts(docs: DataFrame) -> DataFrame:
                         pa.array(sums[0].view(np.int64)),
                         pa.array(sums[1].view(np.int64)),
                         pa.array(data.tolist(), type=pa.binary()),
+                        *[pa.array(b) for b in np.ascontiguousarray(bits.view(np.int64).T)],
                     ],
-                    names=["_id", "n_shingles", "set_a", "set_b", "registers"],
+                    names=["_id", "n_shingles", "set_a", "set_b", "registers", *BITS],
                 )
 
     return docs.mapInArrow(sketch, schema)
 
 
+def distinct_sets(ids: pa.Array, texts: pa.Array, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Shingle sets of the texts at ``rows``, each document's once, and where the set of each row starts and ends."""
+    _, first, own = np.unique(ids.to_numpy()[rows], return_index=True, return_inverse=True)
+    hashes, counts = shingle_sets(*text_buffers(texts.take(pa.array(rows[first]))))
+    ends = np.cumsum(counts)
+    return hashes, np.stack([ends - counts, ends], axis=1)[own]
+
+
 def confirm_pairs(pairs: DataFrame, least_percent: int) -> DataFrame:
     """Pairs (a, b) whose sets share ``least_percent`` of their union; needs text, n and r of both."""
 
@@ -130,17 +149,30 @@ def confirm_pairs(pairs: DataFrame, least_percent: int) -> DataFrame:
             r_a, r_b = (text_buffers(column[c])[0].view(np.uint16).reshape(-1, len(_TURNS)) for c in ("r_a", "r_b"))
             near = np.flatnonzero(joint_similarity(r_a, r_b, n_a, n_b) >= least_percent / 100 - MARGIN)
             linked = np.zeros(batch.num_rows, dtype=bool)
-            text_a, text_b = column["t_a"].take(pa.array(near)), column["t_b"].take(pa.array(near))
-            for k, row in enumerate(near):
-                x, _ = shingle_sets(*text_buffers(text_a.slice(k, 1)))
-                y, _ = shingle_sets(*text_buffers(text_b.slice(k, 1)))
-                shared = len(np.intersect1d(x, y, assume_unique=True))
-                linked[row] = 100 * shared >= least_percent * (len(x) + len(y) - shared)
+            size = pc.add(pc.binary_length(column["t_a"]), pc.binary_length(column["t_b"])).to_numpy()[near]
+            for rows in np.split(near, np.flatnonzero(np.diff(np.cumsum(size) // PIECE)) + 1):
+                x, x_at = distinct_sets(column["a"], column["t_a"], rows)
+                y, y_at = distinct_sets(column["b"], column["t_b"], rows)
+                for row, (i, j), (k, m) in zip(rows, x_at, y_at, strict=True):
+                    shared = len(np.intersect1d(x[i:j], y[k:m], assume_unique=True))
+                    linked[row] = 100 * shared >= least_percent * (j - i + m - k - shared)
             yield pa.RecordBatch.from_arrays([column["a"], column["b"]], names=["a", "b"]).filter(pa.array(linked))
 
     return pairs.mapInArrow(confirm, "a bigint, b bigint")
 
 
+def may_be_linked(least_percent: int):
+    """Whether a pair with columns n_shingles, n_b and the lowest bits of both can reach the similarity.
+
+    The bound on differing bits lies six standard errors above what ``least_percent`` gives.
+    """
+    share = (1 - least_percent / 100) / 2
+    most = int(len(_TURNS) * share + 6 * (len(_TURNS) * share * (1 - share)) ** 0.5 + 1)
+    differ = sum((F.bit_count(F.col(b).bitwiseXOR(F.col(f"{b}_b"))) for b in BITS), F.lit(0))
+    sizes = F.least("n_shingles", "n_b") * 100 >= F.greatest("n_shingles", "n_b") * least_percent
+    return sizes & (differ <= most)
+
+
 def linked_sets(spark: SparkSession, texts: DataFrame, sketches: DataFrame, least_percent: int) -> DataFrame:
     """``node`` and ``component`` of the linked documents among ``sketches``, which have distinct sets."""
     band = lambda k: F.xxhash64(k, F.substring("registers", k * 2 * ROWS + 1, F.lit(2 * ROWS)))
@@ -148,46 +180,47 @@ def linked_sets(spark: SparkSession, texts: DataFrame, sketches: DataFrame, leas
     shared = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
     members = checkpoint_table(spark, keys.join(shared, "key"), "band-members")
     middle = checkpoint_table(spark, members.groupBy("_id").agg(F.sum("n").alias("met")), "band-meetings")
-    known = checkpoint_table(
-        spark, texts.join(sketches.select("_id", "n_shingles", "registers").join(middle, "_id", "left_semi"), "_id"), "band-texts"
-    )
+    involved = texts.join(middle.select("_id"), "_id", "left_semi")
+    known = checkpoint_table(spark, involved.join(sketches.select("_id", "n_shingles", "registers"), "_id"), "band-texts")
     side = lambda s: known.select(
         F.col("_id").alias(s), F.col("_text").alias(f"t_{s}"), F.col("n_shingles").alias(f"n_{s}"), F.col("registers").alias(f"r_{s}")
     )
-    members = checkpoint_table(
-        spark, members.join(middle, "_id").select("_id", "key", "met", F.col("_id").alias("component")), "band-open"
-    )
-    hubs, links = FIRST_HUBS, None
-    while True:
-        n = F.col("count")
-        open_ = members.groupBy("key").count().agg(F.sum(n).alias("rows"), F.sum(n * (n - 1) / 2).alias("pairs")).first()
-        if not open_["rows"]:
-            break
-        # hubs spare the pairs of large groups; once few pairs are left for each row, compare them all
-        last = open_["pairs"] <= PAIRS_PER_ROW * open_["rows"]
-        chosen = members
+    known_bits = sketches.select("_id", "n_shingles", *BITS)
+    members = members.drop("n").join(middle.join(known_bits, "_id"), "_id").withColumns({"component": F.col("_id"), "stray": F.lit(True)})
+    members = checkpoint_table(spark, members, "band-open")
+    found = spark.createDataFrame([], "node bigint, component bigint")
+    hubs, last = 1, False
+    while not members.isEmpty():
+        chosen = members.filter("stray")
         if not last:
             by_middle = Window.partitionBy("key").orderBy(F.desc("met"), "_id")
-            chosen = members.withColumn("place", F.row_number().over(by_middle)).filter(F.col("place") <= hubs)
+            chosen = chosen.withColumn("place", F.row_number().over(by_middle)).filter(F.col("place") <= hubs)
             chosen = checkpoint_table(spark, chosen.drop("place"), "band-hubs")
-        other = chosen.select("key", F.col("_id").alias("b"), F.col("component").alias("of_b"))
-        pairs = members.join(other, "key").filter("component <> of_b")
-        pairs = (pairs.filter("_id < b") if last else pairs).select(F.col("_id").alias("a"), "b").distinct()
-        new = confirm_pairs(pairs.join(side("a"), "a").join(side("b"), "b"), least_percent)
-        links = checkpoint_table(spark, new if links is None else links.unionByName(new), "near-links")
+        other = chosen.select(
+            "key", F.col("_id").alias("b"), F.col("component").alias("of_b"), F.col("n_shingles").alias("n_b"), *[F.col(b).alias(f"{b}_b") for b in BITS]
+        )
+        pairs = members.join(other, "key").filter((F.col("component") != F.col("of_b")) & may_be_linked(least_percent))
+        pairs = (pairs.filter("not stray or _id < b") if last else pairs).select(F.col("_id").alias("a"), "b").distinct()
+        links = confirm_pairs(pairs.join(side("a"), "a").join(side("b"), "b"), least_percent)
+        links = links.unionByName(found.select(F.col("node").alias("a"), F.col("component").alias("b")))
+        found = checkpoint_table(spark, components(spark, links), "near-components")
         if last:
             break
-        # a hub has met its whole bucket; members linked to one hub are connected and need no comparison
-        found = links.join(middle.withColumnRenamed("_id", "b"), "b").groupBy(F.col("a").alias("node"))
-        found = found.agg(F.max(F.struct("met", "b"))["b"].alias("component"))
-        left = members.join(chosen.select("key", "_id"), ["key", "_id"], "left_anti").drop("component")
+        # a hub has met its whole bucket and leaves it; buckets within one component are done
+        left = members.join(chosen.select("key", "_id"), ["key", "_id"], "left_anti").drop("component", "stray")
         left = left.join(found.withColumnRenamed("node", "_id"), "_id", "left")
         left = checkpoint_table(spark, left.withColumn("component", F.coalesce("component", "_id")), "band-left")
-        split = left.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x <> y")
-        members = checkpoint_table(spark, left.join(split.select("key"), "key", "left_semi"), "band-open")
-        hubs *= 2
-    links = links if links is not None else spark.createDataFrame([], "a bigint, b bigint")
-    return checkpoint_table(spark, components(spark, links), "near-components")
+        parts = left.groupBy("key", "component").agg(F.count(F.lit(1)).alias("size")).groupBy("key")
+        parts = parts.agg(
+            F.max(F.struct("size", "component"))["component"].alias("largest"), F.sum("size").alias("n"), F.count(F.lit(1)).alias("parts")
+        )
+        members = left.join(parts.filter("parts > 1"), "key").withColumn("stray", F.col("component") != F.col("largest"))
+        members = checkpoint_table(spark, members.drop("largest", "parts"), "band-open")
+        work = members.agg(F.count(F.lit(1)).alias("rows"), F.sum(F.when(F.col("stray"), F.col("n"))).alias("pairs")).first()
+        last = (work["pairs"] or 0) <= COMPARISONS_PER_ROW * work["rows"]
+        members = members.drop("n")
+        hubs *= 4
+    return found
 
 
 def near_duplicate_groups(
