@@ -86,7 +86,9 @@ def number(c: Column, kind: str) -> Column:
 def parsed_documents(docs: DataFrame, stats=DOCUMENT_STATS) -> DataFrame:
     """Documents with the parsed body in ``doc`` and ``readable`` / ``stub`` flags."""
     p = docs.withColumn("doc", parse_json(F.col("body"), document_schema(stats)))
-    readable = F.col("doc").isNotNull() & F.col("doc._corrupt_record").isNull()
+    # the parser stops after the first object; as an array's only entry, text after it is an error
+    alone = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), "array<struct<match_id string>>")
+    readable = F.col("doc").isNotNull() & F.col("doc._corrupt_record").isNull() & F.coalesce(F.size(alone) == 1, F.lit(False))
     return p.withColumn("readable", readable).withColumn("stub", readable & F.col("doc.match_info").isNull())
 
 

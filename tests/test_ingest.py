@@ -99,3 +99,12 @@ def test_odd_numbers_as_text_give_null(spark):
 
     rows = spark.createDataFrame([("NaN",), ("Infinity",), ("1e30",), ("NA",), ("7.0",)], "v string")
     assert [r[0] for r in rows.select(number(rows.v, "bigint")).collect()] == [None, None, None, None, 7]
+
+
+def test_text_after_the_document_makes_it_unreadable(spark):
+    # made-up bodies: alone, with white space, and followed by text or by another object
+    whole = '{"match_id": "m1", "teams": [{"team_id": "a", "ttl_xg": NaN}]}'
+    bodies = [whole, f" {whole}\n", f"{whole} x", f"{whole}, {whole}", f"{whole}{whole}", "", None]
+    docs = spark.createDataFrame([(str(k), b) for k, b in enumerate(bodies)], "doc_path string, body string")
+    readable = {r.doc_path: r.readable for r in ing.parsed_documents(docs).collect()}
+    assert readable == {str(k): k < 2 for k in range(len(bodies))}
