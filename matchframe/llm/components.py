@@ -27,13 +27,14 @@ def components(spark: SparkSession, links: DataFrame) -> DataFrame:
     """``node`` and ``component``, its smallest reachable node, for every node of ``links`` (a, b).
 
     The number of rounds grows with the logarithm of the longest chain. Each round is written to the
-    work folder, so lineage stays short and a lost executor costs one round at most.
+    work folder, so lineage stays short and a lost executor costs one round at most. The links are
+    done once every node hangs on a single root.
     """
-    mark = lambda frame: frame.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-    links = checkpoint_table(spark, links.select("a", "b").filter("a <> b").distinct(), "links")
-    before, now = None, mark(links)
-    while before != now:
+    links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a <> b")
+    links = checkpoint_table(spark, links.distinct(), "links")
+    while True:
+        ends = links.select("b", F.explode(F.array("a", "b")).alias("node"))
+        roots = ends.groupBy("node").agg(F.min("b").alias("component"), F.max("b").alias("last"))
+        if roots.filter("component <> last").isEmpty():
+            return roots.select("node", "component")
         links = checkpoint_table(spark, _star(_star(links, True), False).distinct(), "links")
-        before, now = now, mark(links)
-    found = links.groupBy("a").agg(F.min("b").alias("component")).withColumnRenamed("a", "node")
-    return found.unionByName(links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())

@@ -14,7 +14,9 @@ bucket: these meet all members of other components, at once if these are few for
 else a growing number of them at a time. In the end every pair of a bucket is either compared or
 already connected. Documents that merely share a passage also meet in buckets; set sizes and the
 lowest bit of each register, which differs in half of all registers that disagree, tell most of them
-apart before any text is moved. No candidate that could be linked is dropped.
+apart before any text is moved. So does the number of shingles that no other candidate has: they bound
+the similarity to every other document, which settles the near misses around a common text. No
+candidate that could be linked is dropped.
 
 With 50 bands of 5 registers a pair at similarity 0.75 is missed with probability 2e-6.
 """
@@ -129,6 +131,21 @@ def sketch_texts(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(sketch, schema)
 
 
+def lone_counts(texts: DataFrame) -> DataFrame:
+    """From (_id, _text): _id and ``n_lone``, how many shingles no other document of ``texts`` has."""
+
+    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, flat, at in text_runs(batch.column(1), PIECE // 2):
+                hashes, counts = shingle_sets(flat, at)
+                owners = batch.column(0).take(pa.array(np.repeat(np.arange(row, row + len(counts)), counts)))
+                yield pa.RecordBatch.from_arrays([owners, pa.array(hashes.view(np.int64))], names=["_id", "hash"])
+
+    owners = texts.select("_id", "_text").mapInArrow(shingles, "_id bigint, hash bigint").groupBy("hash")
+    lone = owners.agg(F.min("_id").alias("_id"), F.max("_id").alias("last")).filter("_id = last")
+    return lone.groupBy("_id").agg(F.count(F.lit(1)).alias("n_lone"))
+
+
 def distinct_sets(ids: pa.Array, texts: pa.Array, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Shingle sets of the texts at ``rows``, each document's once, and where the set of each row starts and ends."""
     _, first, own = np.unique(ids.to_numpy()[rows], return_index=True, return_inverse=True)
@@ -162,15 +179,16 @@ def confirm_pairs(pairs: DataFrame, least_percent: int) -> DataFrame:
 
 
 def may_be_linked(least_percent: int):
-    """Whether a pair with columns n_shingles, n_b and the lowest bits of both can reach the similarity.
+    """Whether a pair can reach the similarity, by its set sizes (n_shingles, n_b), the shingles that
+    others have too (n_held, held_b) and the lowest bits of both.
 
     The bound on differing bits lies six standard errors above what ``least_percent`` gives.
     """
     share = (1 - least_percent / 100) / 2
     most = int(len(_TURNS) * share + 6 * (len(_TURNS) * share * (1 - share)) ** 0.5 + 1)
     differ = sum((F.bit_count(F.col(b).bitwiseXOR(F.col(f"{b}_b"))) for b in BITS), F.lit(0))
-    sizes = F.least("n_shingles", "n_b") * 100 >= F.greatest("n_shingles", "n_b") * least_percent
-    return sizes & (differ <= most)
+    shared = F.least("n_held", "held_b")  # at most
+    return (shared * 100 >= (F.col("n_shingles") + F.col("n_b") - shared) * least_percent) & (differ <= most)
 
 
 def linked_sets(spark: SparkSession, texts: DataFrame, sketches: DataFrame, least_percent: int) -> DataFrame:
@@ -185,8 +203,10 @@ def linked_sets(spark: SparkSession, texts: DataFrame, sketches: DataFrame, leas
     side = lambda s: known.select(
         F.col("_id").alias(s), F.col("_text").alias(f"t_{s}"), F.col("n_shingles").alias(f"n_{s}"), F.col("registers").alias(f"r_{s}")
     )
-    known_bits = sketches.select("_id", "n_shingles", *BITS)
-    members = members.drop("n").join(middle.join(known_bits, "_id"), "_id").withColumns({"component": F.col("_id"), "stray": F.lit(True)})
+    held = F.col("n_shingles") - F.coalesce("n_lone", F.lit(0))
+    able = middle.join(sketches.select("_id", "n_shingles", *BITS), "_id").join(lone_counts(known), "_id", "left")
+    able = able.withColumn("n_held", held).drop("n_lone").filter(F.col("n_held") * 100 >= F.col("n_shingles") * least_percent)
+    members = members.drop("n").join(able, "_id").withColumns({"component": F.col("_id"), "stray": F.lit(True)})
     members = checkpoint_table(spark, members, "band-open")
     found = spark.createDataFrame([], "node bigint, component bigint")
     hubs, last = 1, False
@@ -197,7 +217,7 @@ def linked_sets(spark: SparkSession, texts: DataFrame, sketches: DataFrame, leas
             chosen = chosen.withColumn("place", F.row_number().over(by_middle)).filter(F.col("place") <= hubs)
             chosen = checkpoint_table(spark, chosen.drop("place"), "band-hubs")
         other = chosen.select(
-            "key", F.col("_id").alias("b"), F.col("component").alias("of_b"), F.col("n_shingles").alias("n_b"), *[F.col(b).alias(f"{b}_b") for b in BITS]
+            "key", F.col("_id").alias("b"), F.col("component").alias("of_b"), F.col("n_shingles").alias("n_b"), F.col("n_held").alias("held_b"), *[F.col(b).alias(f"{b}_b") for b in BITS]
         )
         pairs = members.join(other, "key").filter((F.col("component") != F.col("of_b")) & may_be_linked(least_percent))
         pairs = (pairs.filter("not stray or _id < b") if last else pairs).select(F.col("_id").alias("a"), "b").distinct()
