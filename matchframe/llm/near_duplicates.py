@@ -10,13 +10,15 @@ Hot groups stay cheap. Documents with equal sets form one class and enter the se
 bucket not all pairs are compared. First every member meets one hub, the document that collides most
 often and so lies nearest to the middle of its group. Members that are then connected, over whatever
 links, need no further comparison. What is left are strays outside the largest component of their
-bucket: these meet all members of other components, at once if these are few for each member,
-else a growing number of them at a time. In the end every pair of a bucket is either compared or
-already connected. Documents that merely share a passage also meet in buckets; set sizes and the
-lowest bit of each register, which differs in half of all registers that disagree, tell most of them
-apart before any text is moved. So does the number of shingles that no other candidate has: they bound
-the similarity to every other document, which settles the near misses around a common text. No
-candidate that could be linked is dropped.
+bucket. They meet a growing number of hubs until few comparisons are left for each member, and then
+all documents of other components with which they share one of their rarest shingles. Linked
+documents always share one, near misses around a common text do not. In the end every pair of a bucket
+is compared, already connected, or ruled out.
+
+Documents that merely share a passage also meet in buckets. Before any text is moved, most are told
+apart by set sizes, by the number of shingles that no other candidate has, and by the lowest bit of
+each register, which differs in half of all registers that disagree. No candidate that could be
+linked is dropped.
 
 With 50 bands of 5 registers a pair at similarity 0.75 is missed with probability 2e-6.
 """
@@ -131,8 +133,8 @@ def sketch_texts(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(sketch, schema)
 
 
-def lone_counts(texts: DataFrame) -> DataFrame:
-    """From (_id, _text): _id and ``n_lone``, how many shingles no other document of ``texts`` has."""
+def document_shingles(texts: DataFrame) -> DataFrame:
+    """From (_id, _text): _id and ``hash``, a row for each distinct shingle."""
 
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -141,8 +143,12 @@ def lone_counts(texts: DataFrame) -> DataFrame:
                 owners = batch.column(0).take(pa.array(np.repeat(np.arange(row, row + len(counts)), counts)))
                 yield pa.RecordBatch.from_arrays([owners, pa.array(hashes.view(np.int64))], names=["_id", "hash"])
 
-    owners = texts.select("_id", "_text").mapInArrow(shingles, "_id bigint, hash bigint").groupBy("hash")
-    lone = owners.agg(F.min("_id").alias("_id"), F.max("_id").alias("last")).filter("_id = last")
+    return texts.select("_id", "_text").mapInArrow(shingles, "_id bigint, hash bigint")
+
+
+def lone_counts(texts: DataFrame) -> DataFrame:
+    """From (_id, _text): _id and ``n_lone``, how many shingles no other document of ``texts`` has."""
+    lone = document_shingles(texts).groupBy("hash").agg(F.min("_id").alias("_id"), F.max("_id").alias("last")).filter("_id = last")
     return lone.groupBy("_id").agg(F.count(F.lit(1)).alias("n_lone"))
 
 
@@ -191,6 +197,32 @@ def may_be_linked(least_percent: int):
     return (shared * 100 >= (F.col("n_shingles") + F.col("n_b") - shared) * least_percent) & (differ <= most)
 
 
+def stray_pairs(spark: SparkSession, texts: DataFrame, members: DataFrame, least_percent: int) -> DataFrame:
+    """Pairs (a, b) of a stray and a member of another component that can reach the similarity.
+
+    Linked documents share so many shingles that one of them is among the rarest of the stray. Near
+    misses around a common text share only the frequent ones, so they never become pairs.
+    """
+    facts = ["component", "n_shingles", "n_held", *BITS]
+    open_ = members.groupBy("_id", *facts).agg(F.max("stray").alias("stray"))
+    open_ = checkpoint_table(spark, open_, "stray-facts")
+    held = checkpoint_table(spark, document_shingles(texts.join(open_.select("_id"), "_id", "left_semi")), "stray-shingles")
+    holders = held.groupBy("hash").agg(F.count(F.lit(1)).alias("holders"))
+    by_rarity = Window.partitionBy("_id").orderBy("holders", "hash")
+    rare = held.join(open_.filter("stray").select("_id", "n_shingles"), "_id").join(holders, "hash")
+    rare = rare.withColumn("after", F.col("n_shingles") - F.row_number().over(by_rarity) + 1)
+    rare = rare.filter((F.col("after") * 100 >= F.col("n_shingles") * least_percent) & (F.col("holders") > 1))
+    rare = rare.select("hash", "_id", "after").join(open_.drop("stray"), "_id")
+    other = held.join(open_, "_id").select(
+        "hash", F.col("_id").alias("b"), F.col("component").alias("of_b"), F.col("n_shingles").alias("n_b"), F.col("n_held").alias("held_b"),
+        F.col("stray").alias("stray_b"), *[F.col(b).alias(f"{b}_b") for b in BITS],
+    )
+    # all shared shingles come at or after the first one, and there must be enough of them
+    enough = F.col("after") * (100 + least_percent) >= (F.col("n_shingles") + F.col("n_b")) * least_percent
+    pairs = rare.join(other, "hash").filter((F.col("component") != F.col("of_b")) & enough & may_be_linked(least_percent))
+    return pairs.filter("not stray_b or _id < b").select(F.col("_id").alias("a"), "b").distinct()
+
+
 def linked_sets(spark: SparkSession, texts: DataFrame, sketches: DataFrame, least_percent: int) -> DataFrame:
     """``node`` and ``component`` of the linked documents among ``sketches``, which have distinct sets."""
     band = lambda k: F.xxhash64(k, F.substring("registers", k * 2 * ROWS + 1, F.lit(2 * ROWS)))
@@ -211,16 +243,18 @@ def linked_sets(spark: SparkSession, texts: DataFrame, sketches: DataFrame, leas
     found = spark.createDataFrame([], "node bigint, component bigint")
     hubs, last = 1, False
     while not members.isEmpty():
-        chosen = members.filter("stray")
-        if not last:
+        if last:
+            pairs = stray_pairs(spark, known, members, least_percent)
+        else:
             by_middle = Window.partitionBy("key").orderBy(F.desc("met"), "_id")
-            chosen = chosen.withColumn("place", F.row_number().over(by_middle)).filter(F.col("place") <= hubs)
+            chosen = members.filter("stray").withColumn("place", F.row_number().over(by_middle)).filter(F.col("place") <= hubs)
             chosen = checkpoint_table(spark, chosen.drop("place"), "band-hubs")
-        other = chosen.select(
-            "key", F.col("_id").alias("b"), F.col("component").alias("of_b"), F.col("n_shingles").alias("n_b"), F.col("n_held").alias("held_b"), *[F.col(b).alias(f"{b}_b") for b in BITS]
-        )
-        pairs = members.join(other, "key").filter((F.col("component") != F.col("of_b")) & may_be_linked(least_percent))
-        pairs = (pairs.filter("not stray or _id < b") if last else pairs).select(F.col("_id").alias("a"), "b").distinct()
+            other = chosen.select(
+                "key", F.col("_id").alias("b"), F.col("component").alias("of_b"), F.col("n_shingles").alias("n_b"),
+                F.col("n_held").alias("held_b"), *[F.col(b).alias(f"{b}_b") for b in BITS],
+            )
+            pairs = members.join(other, "key").filter((F.col("component") != F.col("of_b")) & may_be_linked(least_percent))
+            pairs = pairs.select(F.col("_id").alias("a"), "b").distinct()
         links = confirm_pairs(pairs.join(side("a"), "a").join(side("b"), "b"), least_percent)
         links = links.unionByName(found.select(F.col("node").alias("a"), F.col("component").alias("b")))
         found = checkpoint_table(spark, components(spark, links), "near-components")
