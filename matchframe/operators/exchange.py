@@ -157,8 +157,8 @@ TEAM_SEASON_BODY = T.StructType(
 
 def team_season_cells(responses: DataFrame) -> DataFrame:
     """Long cells of stored team-season responses: one (league_id, season_id, team, column,
-    value) per statistic, the column named ``<group>_<stat>``. Only the latest successful
-    response per league and season counts; entries without ``meta_data`` are dropped."""
+    value) per statistic, the column named ``<group>_<stat>``. Of each team, league and
+    season the latest successful response counts; entries without ``meta_data`` are dropped."""
     ok = responses.filter((F.col("endpoint") == "team-season-stats") & (F.col("status") == 200))
     ok = ok.select(
         F.get_json_object("params", "$.league_id").alias("league_id"),
@@ -167,11 +167,12 @@ def team_season_cells(responses: DataFrame) -> DataFrame:
         "response_id",
         "body",
     )
-    w = Window.partitionBy("league_id", "season_id").orderBy(F.desc("fetched_at"), F.desc("response_id"))
-    latest = ok.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1")
-    entries = latest.select(
-        "league_id", "season_id", F.explode(F.from_json("body", TEAM_SEASON_BODY)["data"]).alias("e")
+    entries = ok.select(
+        "league_id", "season_id", "fetched_at", "response_id", F.posexplode(F.from_json("body", TEAM_SEASON_BODY)["data"]).alias("at", "e")
     ).filter(F.col("e.meta_data").isNotNull())
+    entries = entries.withColumn("team_id", F.col("e.meta_data")["team_id"])
+    w = Window.partitionBy("league_id", "season_id", "team_id").orderBy(F.desc("fetched_at"), F.desc("response_id"), "at")
+    entries = entries.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1")
     groups = entries.select(
         "league_id",
         "season_id",
@@ -190,12 +191,14 @@ def team_season_cells(responses: DataFrame) -> DataFrame:
 
 def schedule_cells(cells: DataFrame, table_prefix: str = "sched") -> DataFrame:
     """Long cells of stored schedule tables (from ``html_table_cells``), keyed by the league id
-    and season in the page address."""
-    return cells.filter(F.col("table_id").startswith(table_prefix) & F.col("stat").isNotNull()).select(
+    and season in the page address. A row is known by page, table and number, so that several tables
+    of one season stay apart; header and spacer rows are left out."""
+    data = (F.col("section") != "head") & ~F.coalesce("row_class", F.lit("")).rlike("thead|spacer")
+    return cells.filter(F.col("table_id").startswith(table_prefix) & F.col("stat").isNotNull() & data).select(
         F.lit("pages").alias("source"),
         F.regexp_extract("url", r"/comps/([^/]+)/", 1).alias("league_id"),
         F.regexp_extract("url", r"/comps/[^/]+/(\d{4}-\d{4})/", 1).alias("season_id"),
-        F.col("row").cast("string").alias("row_key"),
+        F.concat_ws("#", "url", "table_id", "row").alias("row_key"),
         F.col("stat").alias("column"),
         F.col("text").alias("value"),
     )

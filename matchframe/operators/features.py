@@ -224,9 +224,9 @@ def elo_ratings(played: DataFrame, pool: str = "league", **params) -> DataFrame:
     )
 
 
-def position_features(played: DataFrame, per_season: bool = False, new_team_position: int = 10) -> DataFrame:
+def position_features(played: DataFrame, per_season: bool = True, new_team_position: int = 10) -> DataFrame:
     """Each side's position, points, goal difference, points per game and win rate before kick-off,
-    with position and points gaps. Standings never reset unless ``per_season``."""
+    with position and points gaps. Tables start anew each season unless ``per_season`` is off."""
     src = played.withColumn("_pool", F.concat_ws("|", "league", "season_id")) if per_season else played.withColumn(
         "_pool", F.col("league")
     )
@@ -266,7 +266,7 @@ def _side_pivot(long: DataFrame, names: list[str]) -> DataFrame:
 
 
 def feature_table(
-    played: DataFrame, windows=FORM_WINDOWS, per_season_positions: bool = False, elo: DataFrame | None = None
+    played: DataFrame, windows=FORM_WINDOWS, per_season_positions: bool = True, elo: DataFrame | None = None
 ) -> DataFrame:
     """All pre-match feature groups on one row per played match, with the targets.
 

@@ -443,6 +443,7 @@ def schedule_matches(responses: DataFrame, competitions: DataFrame) -> DataFrame
         competitions.select("league_id").distinct(), "league_id", "left_semi"
     )
     home = F.col("home_away") == "Home"
+    scored = F.col("gf").isNotNull() & F.col("ga").isNotNull()
     rows = r.select(
         "match_id",
         "league_id",
@@ -450,8 +451,8 @@ def schedule_matches(responses: DataFrame, competitions: DataFrame) -> DataFrame
         F.to_date("date").alias("date_game"),
         F.when(home, F.col("team_id")).otherwise(F.col("opponent_id")).alias("home_team_id"),
         F.when(home, F.col("opponent_id")).otherwise(F.col("team_id")).alias("away_team_id"),
-        F.when(home, F.col("gf")).otherwise(F.col("ga")).cast("int").alias("home_goals"),
-        F.when(home, F.col("ga")).otherwise(F.col("gf")).cast("int").alias("away_goals"),
+        F.when(scored, F.when(home, F.col("gf")).otherwise(F.col("ga"))).cast("int").alias("home_goals"),
+        F.when(scored, F.when(home, F.col("ga")).otherwise(F.col("gf"))).cast("int").alias("away_goals"),
         "fetched_at",
     )
     w = Window.partitionBy("match_id").orderBy(F.desc("fetched_at"), F.asc("home_team_id"))

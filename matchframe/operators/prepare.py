@@ -26,9 +26,13 @@ ORDER_COLS = ("date_game", "match_id")
 
 
 def latest_per_key(df: DataFrame, keys, order_col: str, ascending: bool = False) -> DataFrame:
-    """Keep one row per key: the latest (or, with ``ascending``, the earliest) by ``order_col``."""
+    """Keep one row per key: the latest (or, with ``ascending``, the earliest) by ``order_col``.
+
+    Ties go to the row with the smallest hash, so that every run of the step keeps the same one.
+    """
     order = F.col(order_col).asc_nulls_last() if ascending else F.col(order_col).desc_nulls_last()
-    w = Window.partitionBy(*keys).orderBy(order)
+    hashed = [name for name, kind in df.dtypes if "map<" not in kind]
+    w = Window.partitionBy(*keys).orderBy(order, F.xxhash64(*hashed))
     return df.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
 
 

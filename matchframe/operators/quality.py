@@ -224,9 +224,9 @@ def resolve_team_id(raw_names: DataFrame, known: DataFrame) -> DataFrame:
     contains the raw name ignoring case; else null.
 
     The containment step is a theta join, so it only runs for names without an exact match, and
-    against the distinct known names. Candidate pairs are generated by a join on shared
-    lower-cased three-letter substrings (grams), so no name meets names it shares nothing with;
-    names shorter than three characters fall back to a join on the first character.
+    against the distinct known names. A name meets only the known names that hold the rarest of its
+    lower-cased three-letter substrings (grams), so common beginnings such as "FC " bring no crowd
+    together; names shorter than three characters fall back to a join on the first character.
     """
     raw = raw_names.select(F.col("raw_name")).distinct()
     exact = known.groupBy(F.col("name").alias("raw_name")).agg(F.min("team_id").alias("team_id"))
@@ -240,11 +240,14 @@ def resolve_team_id(raw_names: DataFrame, known: DataFrame) -> DataFrame:
         )
 
     miss = misses.withColumn("_l", F.lower("raw_name"))
-    # a contained name shares its first trigram (or, when shorter, its first character) with the known name
-    long_miss = miss.filter(F.length("_l") >= 3).withColumn("_g", F.substring("_l", 1, 3))
     short_miss = miss.filter((F.length("_l") > 0) & (F.length("_l") < 3)).withColumn("_g", F.substring("_l", 1, 1))
     known_g = names.select("lname", "team_id", F.explode(F.array_distinct(grams("lname"))).alias("_g"))
     known_c = names.select("lname", "team_id", F.explode(F.array_distinct(F.split("lname", ""))).alias("_g"))
+    # a known name that contains another holds all of its grams, the rarest too
+    holders = known_g.groupBy("_g").agg(F.count(F.lit(1)).alias("_n"))
+    own = miss.filter(F.length("_l") >= 3).select("raw_name", "_l", F.explode(F.array_distinct(grams("_l"))).alias("_g"))
+    own = own.join(holders, "_g", "left").withColumn("_n", F.coalesce("_n", F.lit(0)))
+    long_miss = own.groupBy("raw_name", "_l").agg(F.min(F.struct("_n", "_g"))["_g"].alias("_g"))
     cand = long_miss.join(known_g, "_g").unionByName(short_miss.join(known_c, "_g"))
     contains = (
         cand.filter(F.instr("lname", F.col("_l")) > 0)
@@ -315,13 +318,13 @@ def backfill_matchday(matches: DataFrame, fixes: DataFrame) -> DataFrame:
     )
 
 
-def fix_counts(fixes: DataFrame) -> DataFrame:
-    """Applied (usable) and skipped corrections."""
-    ok = F.trim("wk").rlike(r"^[+-]?\d+$") & F.expr("try_cast(trim(wk) AS INT)").isNotNull()
-    return fixes.agg(
-        F.count_if(F.coalesce(ok, F.lit(False))).alias("applied"),
-        F.count_if(~F.coalesce(ok, F.lit(False))).alias("skipped"),
-    )
+def fix_counts(matches: DataFrame, fixes: DataFrame) -> DataFrame:
+    """How many corrections set a matchday (``applied``), and how many did not (``skipped``): those
+    without a whole number, replaced by a later one, or for an unknown match."""
+    applied = usable_matchday_fixes(fixes).join(matches.select("match_id"), "match_id", "left_semi")
+    marks = fixes.select(F.lit(0).alias("used")).unionByName(applied.select(F.lit(1).alias("used")))
+    used = F.count_if(F.col("used") == 1)
+    return marks.agg(used.alias("applied"), (F.count_if(F.col("used") == 0) - used).alias("skipped"))
 
 
 def match_table(matches: DataFrame, team_rows: DataFrame) -> DataFrame:

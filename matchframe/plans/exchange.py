@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from matchframe.operators import exchange as ex
 from matchframe.operators import pages as pg
 from matchframe.operators.prepare import latest_fixtures, latest_team_rows
-from matchframe.session import new_run_dir
+from matchframe.session import checkpoint_table, new_run_dir
 from matchframe.sources import tables
 
 
@@ -38,7 +38,8 @@ def drifting_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     responses = tables.read_table(spark, data_dir, "api_responses")
     pages = tables.read_table(spark, data_dir, "stat_pages")
     cells = pg.html_table_cells(pg.latest_ok_pages(pages))
-    return ex.team_season_cells(responses).unionByName(ex.schedule_cells(cells))
+    found = ex.team_season_cells(responses).unionByName(ex.schedule_cells(cells))
+    return checkpoint_table(spark, found, "season-cells")
 
 
 def union_drifting_schemas(spark: SparkSession, data_dir: str) -> DataFrame:

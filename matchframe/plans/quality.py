@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,8 @@ from matchframe.plans.common_sql import MATCHES, SEASON_LONG, TEAM_ROWS, with_ct
 from matchframe.session import new_run_dir
 from matchframe.sources import tables
 
+log = logging.getLogger(__name__)
+
 
 def _team_rows(spark, data_dir):
     return latest_team_rows(tables.team_match_stats(spark, data_dir))
@@ -318,14 +321,17 @@ FROM raw r LEFT JOIN ex USING (raw_name) LEFT JOIN ct USING (raw_name)"""
 
 
 def backfill_matchday(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fixture matchdays overwritten from the correction feed where it holds a valid integer."""
+    """Fixture matchdays overwritten from the correction feed where it holds a valid integer. Logs how
+    many corrections were applied and skipped."""
     fixes = tables.read_table(spark, data_dir, "matchday_fixes")
+    counts = backfill_counts(spark, data_dir).first()
+    log.info("matchday corrections: %d applied, %d skipped", counts["applied"], counts["skipped"])
     return q.backfill_matchday(_latest(spark, data_dir), fixes)
 
 
 def backfill_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Applied and skipped corrections of the matchday feed."""
-    return q.fix_counts(tables.read_table(spark, data_dir, "matchday_fixes"))
+    return q.fix_counts(_latest(spark, data_dir), tables.read_table(spark, data_dir, "matchday_fixes"))
 
 
 BACKFILL_MATCHDAY_SQL = (

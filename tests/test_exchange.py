@@ -79,3 +79,14 @@ def test_drift_jobs_on_stored_tables(spark, small_dir):
     wide = exchange.union_drifting_schemas(spark, small_dir)
     assert "null" not in wide.columns
     assert wide.groupBy("source", "league_id", "season_id", "row_key").count().filter("count > 1").count() == 0
+
+
+def test_schedule_cells_keep_tables_apart_and_skip_headers(spark):
+    page = "http://host/en/comps/9/2020-2021/schedule"
+    row = lambda table, n, text, section="body", kind=None: (page, table, n, section, kind, "gameweek", text)
+    cells = spark.createDataFrame(
+        [row("sched_a", 0, "Wk", "head"), row("sched_a", 1, "1"), row("sched_a", 2, "Wk", kind="thead"), row("sched_a", 3, "", kind="spacer partial_table"), row("sched_b", 1, "7")],
+        "url string, table_id string, row int, section string, row_class string, stat string, text string",
+    )
+    wide = ex.stack_tables(ex.schedule_cells(cells)).collect()
+    assert sorted((r["league_id"], r["season_id"], r["gameweek"]) for r in wide) == [("9", "2020-2021", "1"), ("9", "2020-2021", "7")]
