@@ -272,8 +272,12 @@ def repeated_passages(
 
     # the ends of repeats: one document stands for all that hold the same block
     ends = same.filter("differ").select(
-        "first.*", "weight", (F.lit(True) if kind.earlier else F.col("weight") == 1).alias("open")
+        "seed", "content", "first.*", "weight", (F.lit(True) if kind.earlier else F.col("weight") == 1).alias("open")
     )
+    if kind.earlier:
+        # with every place where it holds the block, since an earlier document may hold a part of it
+        places = shared.select("seed", "content", "_id", "start", "windows", "lead")
+        ends = ends.select("seed", "content", "_id", "weight", "open").join(places, ["seed", "content", "_id"])
     involved = shared.select("_id").distinct()
     held = checkpoint_table(spark, texts.join(involved, "_id", "left_semi").dropDuplicates(["_id"]), "passage-texts")
     runs = whole.select("_id", "start", "windows")

@@ -46,6 +46,14 @@ def test_repeated_passages(spark, kind):
         assert found[d]["kept_sha256"] == hashlib.sha256(data).hexdigest()
 
 
+def test_passage_twice_in_one_document_and_once_in_an_earlier_one(spark):
+    shared, around = prose(901, 120), prose(902, 60)
+    docs = {1: f"{prose(903, 70)} {shared} {prose(904, 70)}", 2: " ".join([around, shared, around, shared, around])}
+    found = by_id(repeated_passages(spark, frame(spark, docs), WORD_PASSAGES))
+    assert [tuple(s) for s in found[2]["spans"]] == [(60, 180), (240, 360)]
+    assert found[1]["spans"] == []
+
+
 def test_near_duplicate_groups(spark):
     docs = corpus()
     # a group whose members all differ in places of their own from one text in the middle
