@@ -99,7 +99,7 @@ def anchor_blocks(tokens: np.ndarray, at: np.ndarray, kind: Passages) -> tuple[n
     """Blocks of the texts in one piece: text, first window (from the piece's start), number of
     windows, tokens before the anchor, hash of the anchor and hash of the content."""
     if len(tokens) < kind.window:
-        return tuple(np.zeros(0, np.int64) for _ in range(6))
+        return tuple(np.zeros(0, dtype) for dtype in [np.int64] * 4 + [np.uint64] * 2)
     hashed = Windows(tokens)
     grams = hashed.hashes(np.arange(len(tokens) - kind.seed + 1), kind.seed)
     bits = np.uint64(len(tokens).bit_length())

@@ -16,7 +16,7 @@ from matchframe.llm.containment import find_items
 from matchframe.llm.line_frequency import line_frequency_rules
 from matchframe.llm.near_duplicates import near_duplicate_groups
 from matchframe.llm.neighbour_quality import fit_voters, score_texts
-from matchframe.llm.repeats import BYTE_PASSAGES, WORD_PASSAGES, repeated_passages
+from matchframe.llm.repeats import BYTE_PASSAGES, PIECE, WORD_PASSAGES, repeated_passages
 from matchframe.llm.secret_ledger import redact, scan_history, span_list
 
 
@@ -54,6 +54,17 @@ def test_passage_twice_in_one_document_and_once_in_an_earlier_one(spark):
     assert found[1]["spans"] == []
 
 
+@pytest.mark.parametrize("kind", [BYTE_PASSAGES, WORD_PASSAGES])
+def test_passage_shared_with_a_text_just_over_one_piece(spark, kind):
+    size = PIECE + 10
+    long = prose(905, size if kind.words else size // 2)
+    long = long if kind.words else long.replace("é", "e")[:size]
+    shared = " ".join(long.split()[1000:1100])
+    found = by_id(repeated_passages(spark, frame(spark, {1: long, 2: shared}), kind))
+    assert found[1]["n_tokens"] == size
+    assert [tuple(s) for s in found[2]["spans"]] == [(0, found[2]["n_tokens"])]
+
+
 def test_near_duplicate_groups(spark):
     docs = corpus()
     # a group whose members all differ in places of their own from one text in the middle
