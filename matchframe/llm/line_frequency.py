@@ -3,8 +3,8 @@
 Lines that many different documents of one host repeat (menus, notices, calls to subscribe) carry
 no content of their own. Every line is normalised and hashed, distinct documents are counted per
 host and line hash, lines above the limit are removed, and documents with too little left are
-rejected. Documents that share their longest line are copies of one another; they count once, so
-that copies, which deduplication handles, are not taken for boilerplate.
+rejected. Documents with the same normalised lines in the same order are copies of one another; they
+count once, so that copies, which deduplication handles, are not taken for boilerplate.
 
 Everything is built-in column functions. A document leaves its task as counts and line hashes;
 texts are never shuffled. Counting is pre-aggregated before the shuffle, so a host or a line that
@@ -118,8 +118,9 @@ def line_frequency_rules(
         "line_chars", F.aggregate("lines.chars", F.lit(0).cast("bigint"), lambda total, n: total + n)
     )
 
-    longest = F.array_max(F.transform("lines", lambda x: F.struct(x["chars"].alias("chars"), x["hash"].alias("hash"))))
-    held = base.select("_host", longest["hash"].alias("_family"), F.explode(F.array_distinct("lines.hash")).alias("_line"))
+    held = base.select(
+        "_host", F.xxhash64("lines.hash").alias("_content"), F.explode(F.array_distinct("lines.hash")).alias("_line")
+    )
     common = (
         held.distinct().groupBy("_host", "_line").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > max_documents)
     )

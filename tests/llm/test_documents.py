@@ -7,6 +7,7 @@ import sys
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 sys.path.insert(0, os.path.dirname(__file__))
 from texts import SCHEMA, corpus, frame, prose, shingles, words
@@ -103,6 +104,15 @@ def test_line_frequency_rules(spark):
     assert not found[300]["kept"] and found[4]["kept"]
 
 
+def test_a_notice_longer_than_all_other_lines_is_common_but_copies_count_once(spark):
+    notice, menu = prose(910, 90), "Home | News"
+    docs = {k: "\n".join([menu, notice, *(prose(1000 + 9 * k + j, 12) for j in range(6))]) for k in range(1, 9)}
+    docs |= {k: f"{prose(911, 60)}\n{prose(912, 30)}" for k in range(10, 90, 10)}
+    hosted = frame(spark, docs).withColumn("source", F.lit("host"))
+    found = by_id(line_frequency_rules(spark, hosted, max_documents=5))
+    assert all(found[k]["common_lines"] == ([0, 1] if k < 9 else []) for k in docs)
+
+
 def test_find_items(spark):
     docs = corpus()
     texts = {1: " ".join(docs[32].split()[15000:15030]).upper(), 2: prose(5000, 30), 3: "one two", 4: None}
