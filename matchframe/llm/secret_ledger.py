@@ -40,15 +40,24 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]+", least=20),
     Rule("hex", r"[0-9a-f]{24,}+", least=24),
 )
+#: A private key from its first line to its END line. Where that is missing, to the end of the lines of
+#: base64 that follow; only the last of them may be short. Line breaks may be written as escapes.
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]*PRIVATE KEY-----"
+    r"(?:(?:(?!-----)[\s\S])*+-----END [A-Z ]*PRIVATE KEY-----"
+    r"|(?:(?:\s|\\[nr])*+(?:Proc-Type|DEK-Info):[^\r\n\\]*+)*+"
+    r"(?:(?:\s|\\[nr])*+[A-Za-z0-9+/]{20,}+={0,2}+)++(?:(?:\r?\n[ \t]*+|(?:\\r)?\\n)[A-Za-z0-9+/]++={0,2}+(?=\s*?(?:[\r\n\\\"']|$)))?+"
+    r"|)"
+)
 FORMAT_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", PRIVATE_KEY),
     Rule("repository_token", r"gh[oprsu]_[A-Za-z0-9]{36,}+"),
     Rule("chat_token", r"xox[abprs]-[A-Za-z0-9-]{10,}+"),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}+\.eyJ[A-Za-z0-9_-]{8,}+\.[A-Za-z0-9_-]+"),
-    Rule("url_password", r"[a-z]{2,10}://[A-Za-z0-9._-]{1,64}+:[^\s:@/]{1,64}+@"),
+    Rule("url_password", r"[a-z]{2,10}://[A-Za-z0-9._-]++:[^\s:@/]++@"),
 )
 RULES = BASE_RULES + FORMAT_RULES
-RULES_VERSION = "1"
+RULES_VERSION = "2"
 
 SPAN = "struct<start:int,rank:int,end:int,kind:string>"
 

@@ -138,6 +138,33 @@ def test_scan_history_scans_new_contents_only(spark, tmp_path):
     assert by_id(marked)[2]["t"] == "[secret] x"
 
 
+def test_whole_private_keys_and_long_passwords_are_redacted(spark, tmp_path):
+    # all keys and credentials here are made up for the test
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    lines = ["MIIE" + "aB3/" * 15, "x+Z9" * 16, "Qk0="]
+    key = "\n".join([begin, *lines])
+    docs = {
+        1: f"before\n{key}\n{end}\nafter",
+        2: f"before\n{key}\n\nafter it, text goes on",
+        3: f"before\n{key}\nafter it\n{key}\n{end}\nlast",
+        4: f"the line {begin} starts a key",
+        5: "before\n" + "\\n".join([begin, *lines, end]) + "\nafter",
+        6: f"clone https://user:{'t0K-' * 30}@host.example/x",
+        7: f"{begin}\n" + "Ab1/" * 200_000 + f"\n{end} after",
+    }
+    found = scan_history(spark, frame(spark, docs), str(tmp_path / "ledger"), new_ledger=True)
+    marked = found.join(frame(spark, docs), "doc_id").select("doc_id", redact("text", "spans").alias("t"))
+    assert {d: r["t"] for d, r in by_id(marked).items()} == {
+        1: "before\n[secret]\nafter",
+        2: "before\n[secret]\n\nafter it, text goes on",
+        3: "before\n[secret]\nafter it\n[secret]\nlast",
+        4: "the line [secret] starts a key",
+        5: "before\n[secret]\nafter",
+        6: "clone [secret]host.example/x",
+        7: "[secret] after",
+    }
+
+
 def test_byte_pairs_round_trip_and_equal_the_public_encoder(spark):
     import tiktoken
 
