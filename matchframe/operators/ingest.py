@@ -84,11 +84,15 @@ def number(c: Column, kind: str) -> Column:
 
 
 def parsed_documents(docs: DataFrame, stats=DOCUMENT_STATS) -> DataFrame:
-    """Documents with the parsed body in ``doc`` and ``readable`` / ``stub`` flags."""
+    """Documents with the parsed body in ``doc`` and ``readable`` / ``stub`` flags.
+
+    A readable body is valid JSON. A field whose value has another shape than expected, such as text for
+    ``match_info``, counts as absent.
+    """
     p = docs.withColumn("doc", parse_json(F.col("body"), document_schema(stats)))
-    # the parser stops after the first object; as an array's only entry, text after it is an error
-    alone = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), "array<struct<match_id string>>")
-    readable = F.col("doc").isNotNull() & F.col("doc._corrupt_record").isNull() & F.coalesce(F.size(alone) == 1, F.lit(False))
+    # valid JSON is one entry of an array, whatever its fields hold; text after it is an error or a second entry
+    alone = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), "array<string>")
+    readable = F.coalesce(F.size(alone) == 1, F.lit(False))
     return p.withColumn("readable", readable).withColumn("stub", readable & F.col("doc.match_info").isNull())
 
 
@@ -156,16 +160,12 @@ def document_counts(parsed: DataFrame) -> DataFrame:
     )
 
 
-def latest_rows(df: DataFrame, keys, order_col: str = "modified_at") -> DataFrame:
-    return storage.latest_by_key(df, keys, order_col)
-
-
 @dataclass
 class BatchLog:
     """An append-only log of committed batches under ``root``.
 
-    Each committed batch has one row: ``batch`` (a unique id), ``committed_at`` and the snapshot
-    folders it made current. A batch writes its folders first and its log row last, so readers
+    Each committed batch has one row: ``batch`` (a unique id), ``committed_at`` and the folders and
+    table versions it made current. A batch writes its folders first and its log row last, so readers
     only ever see committed snapshots.
     """
 
@@ -213,7 +213,7 @@ def load_match_documents(spark: SparkSession, docs: DataFrame, root: str, stats=
     Documents already loaded (same path and modification time, per the ledgers of committed
     batches) are skipped. Unreadable documents go to the quarantine table with their path. The
     team-stat table is upserted on (match_id, team_id) and the match table on match_id, the later
-    ``modified_at`` winning. Parsed documents are written once (without their bodies) and read
+    ``modified_at`` winning; only the parts of the tables that the batch has rows for are rewritten. Parsed documents are written once (without their bodies) and read
     back, so the JSON is parsed a single time and the lineage is cut. Each batch writes new
     folders and commits them with one log row.
     """
@@ -227,20 +227,20 @@ def load_match_documents(spark: SparkSession, docs: DataFrame, root: str, stats=
     parsed_documents(docs, stats).withColumn("body_chars", F.length("body")).drop("body").write.parquet(staged)
     parsed = spark.read.parquet(staged)
     counts = document_counts(parsed).first().asDict()
-    cur_teams = spark.read.parquet(last["teams"]) if last else None
-    cur_matches = spark.read.parquet(last["matches"]) if last else None
-    teams = storage.upsert(cur_teams, document_team_rows(parsed, stats), ["match_id", "team_id"], "modified_at")
-    matches = storage.upsert(cur_matches, document_matches(parsed), ["match_id"], "modified_at")
-    folders = {name: log.new_folder(name) for name in ("teams", "matches", "quarantine", "ledger")}
-    teams.write.parquet(folders["teams"])
-    matches.write.parquet(folders["matches"])
+    teams = storage.KeyedTable(spark, f"{root}/teams", ("match_id", "team_id"), "modified_at")
+    matches = storage.KeyedTable(spark, f"{root}/matches", ("match_id",), "modified_at")
+    versions = {
+        "teams": teams.merge(last["teams"] if last else None, document_team_rows(parsed, stats)),
+        "matches": matches.merge(last["matches"] if last else None, document_matches(parsed)),
+    }
+    folders = {name: log.new_folder(name) for name in ("quarantine", "ledger")}
     parsed.filter(~F.col("readable")).select("doc_path", "modified_at", "body_chars").withColumn(
         "quarantined_at", F.current_timestamp()
     ).write.parquet(folders["quarantine"])
     parsed.select("doc_path", "modified_at").write.parquet(folders["ledger"])
-    log.commit({**folders, **counts})
+    log.commit({**versions, **folders, **counts})
     quarantine = spark.read.parquet(*[r["quarantine"] for r in log.entries().select("quarantine").collect()])
-    return DocumentLoad(spark.read.parquet(folders["teams"]), spark.read.parquet(folders["matches"]), quarantine, counts)
+    return DocumentLoad(teams.read(versions["teams"]), matches.read(versions["matches"]), quarantine, counts)
 
 
 # ---------------------------------------------------------------------------------------------

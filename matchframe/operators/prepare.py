@@ -23,22 +23,34 @@ from pyspark.sql import functions as F
 from matchframe.functions.scalars import result_code, season_long
 
 ORDER_COLS = ("date_game", "match_id")
+#: Which of several deliveries with one load time counts: the smallest by these columns.
+FIXTURE_TIES = ("date_game", "home_team_id", "away_team_id", "home_team_score", "away_team_score")
+TEAM_ROW_TIES = ("home_away", "ttl_gls", "ttl_sh")
+SEASON_ROW_TIES = ("matches_played", "ttl_gls", "ttl_tkl")
 
 
-def latest_per_key(df: DataFrame, keys, order_col: str, ascending: bool = False) -> DataFrame:
+def latest_per_key(
+    df: DataFrame, keys, order_col: str, ties: tuple[str, ...] = (), whole_row: bool = True, ascending: bool = False
+) -> DataFrame:
     """Keep one row per key: the latest (or, with ``ascending``, the earliest) by ``order_col``.
 
-    Ties go to the row with the smallest hash, so that every run of the step keeps the same one.
+    Rows of equal time go by the ``ties`` columns, smallest first, and then by a hash of the whole row,
+    so that every run keeps the same one. The hash makes the scan read every column. Reports therefore
+    leave it out (``whole_row`` false) and rely on the ``ties`` columns alone.
     """
-    order = F.col(order_col).asc_nulls_last() if ascending else F.col(order_col).desc_nulls_last()
-    hashed = [name for name, kind in df.dtypes if "map<" not in kind]
-    w = Window.partitionBy(*keys).orderBy(order, F.xxhash64(*hashed))
+    order = [F.col(order_col).asc_nulls_last() if ascending else F.col(order_col).desc_nulls_last()]
+    order += [F.col(name).asc_nulls_last() for name in ties]
+    if whole_row:
+        order.append(F.xxhash64(*sorted(name for name, kind in df.dtypes if "map<" not in kind)))
+    w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
 
 
 def latest_fixtures(fixtures: DataFrame) -> DataFrame:
     """The current schedule: per match the latest delivery, season ids in long form."""
-    return latest_per_key(fixtures, ["match_id"], "loaded_at").withColumn("season_id", season_long("season_id"))
+    return latest_per_key(fixtures, ["match_id"], "loaded_at", FIXTURE_TIES, whole_row=False).withColumn(
+        "season_id", season_long("season_id")
+    )
 
 
 def played_matches(latest: DataFrame) -> DataFrame:
@@ -57,14 +69,14 @@ def played_from_fixtures(fixtures: DataFrame) -> DataFrame:
 
 def latest_team_rows(team_match_stats: DataFrame) -> DataFrame:
     """Per (match, team) the latest loaded statistics row, ``home_away`` lower-cased."""
-    return latest_per_key(team_match_stats, ["match_id", "team_id"], "loaded_at").withColumn(
-        "home_away", F.lower("home_away")
-    )
+    return latest_per_key(
+        team_match_stats, ["match_id", "team_id"], "loaded_at", TEAM_ROW_TIES, whole_row=False
+    ).withColumn("home_away", F.lower("home_away"))
 
 
 def latest_season_rows(team_season_stats: DataFrame) -> DataFrame:
     """Per (season, team) the latest fetched season-panel row."""
-    return latest_per_key(team_season_stats, ["season_id", "team_id"], "fetched_at")
+    return latest_per_key(team_season_stats, ["season_id", "team_id"], "fetched_at", SEASON_ROW_TIES, whole_row=False)
 
 
 def team_long(played: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:

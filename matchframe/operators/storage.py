@@ -1,15 +1,20 @@
-"""Table sinks: partitioned writes with a manifest, snapshot upserts and insert-if-absent.
+"""Table sinks: partitioned writes with a manifest, upserts by part and insert-if-absent.
 
-Plain Parquet has no MERGE, so every write produces a new snapshot folder; a path that is being
-read is never overwritten. Snapshots are read back, which also cuts the lineage of long plans.
+Plain Parquet has no MERGE, so every write goes to a new folder; a path that is being read is never
+overwritten. Written tables are read back, which also cuts the lineage of long plans.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from matchframe.operators.prepare import latest_per_key
 
 
 def write_partitioned(df: DataFrame, path: str, partition_by=("league", "season_id"), fmt: str = "parquet") -> None:
@@ -33,19 +38,62 @@ def manifest(df: DataFrame, match_col: str = "match_id", team_col: str = "team_i
     )
 
 
-def latest_by_key(df: DataFrame, keys, order_col: str) -> DataFrame:
-    w = Window.partitionBy(*keys).orderBy(F.col(order_col).desc_nulls_last())
-    return df.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
-
-
-def upsert(current: DataFrame | None, updates: DataFrame, keys, order_col: str) -> DataFrame:
+def upsert(current: DataFrame | None, updates: DataFrame, keys, order_col: str, ties: tuple[str, ...] = ()) -> DataFrame:
     """Insert, or replace on key conflict; the latest row by ``order_col`` wins.
 
-    Implemented as latest-per-key over the union of the current table and the new rows, so
-    applying the same updates twice, or in several batches, gives the same table.
+    Implemented as latest-per-key over the union of the current table and the new rows. Rows of equal
+    time have a fixed order (see ``latest_per_key``), so applying the same updates twice, in another
+    order or in several batches, gives the same table.
     """
     rows = updates if current is None else current.unionByName(updates, allowMissingColumns=True)
-    return latest_by_key(rows, keys, order_col)
+    return latest_per_key(rows, keys, order_col, ties)
+
+
+@dataclass
+class KeyedTable:
+    """A table with one row per key, stored in parts that a batch replaces one by one.
+
+    A hash of the key places each row in one of ``parts`` parts. ``merge`` reads and rewrites only the
+    parts that a batch has rows for, in a new folder; the files of all others stay as they are. The
+    version it returns (schema, number of parts and the folder of every part, as text) takes effect once
+    the caller has stored it, so a batch that dies half-way changes nothing.
+    """
+
+    spark: SparkSession
+    root: str
+    keys: tuple[str, ...]
+    order_col: str
+    ties: tuple[str, ...] = ()
+    parts: int = 64
+
+    def read(self, version: str | None, only: list[int] | None = None) -> DataFrame | None:
+        """The table of a version, or only some of its parts; None if that holds nothing yet."""
+        if version is None:
+            return None
+        stored = json.loads(version)
+        folders = [f"{folder}/_part={k}" for k, folder in stored["folders"].items() if only is None or int(k) in only]
+        schema = T.StructType.fromJson(stored["schema"])
+        if folders:
+            return self.spark.read.schema(schema).parquet(*folders)
+        return self.spark.createDataFrame([], schema) if only is None else None
+
+    def merge(self, version: str | None, updates: DataFrame) -> str:
+        """Upsert ``updates`` into the table of ``version`` and return the new version."""
+        stored = json.loads(version) if version else {"parts": self.parts, "folders": {}}
+        part = F.pmod(F.xxhash64(*self.keys), F.lit(stored["parts"])).cast("int")
+        touched = [r[0] for r in updates.select(part.alias("part")).distinct().collect()]
+        merged = upsert(self.read(version, touched), updates, self.keys, self.order_col, self.ties)
+        schema = merged.schema
+        if version:
+            # columns that only untouched parts hold stay in the schema
+            known = {f.name for f in schema}
+            held = T.StructType.fromJson(stored["schema"])
+            schema = T.StructType([*schema, *[f for f in held if f.name not in known]])
+        folder = f"{self.root}/{uuid.uuid4().hex}"
+        placed = merged.withColumn("_part", part)
+        placed.hint("rebalance", "_part").write.mode("errorifexists").partitionBy("_part").parquet(folder)
+        folders = stored["folders"] | {str(k): folder for k in touched}
+        return json.dumps({"schema": schema.jsonValue(), "parts": stored["parts"], "folders": folders})
 
 
 @dataclass
@@ -55,11 +103,12 @@ class InsertResult:
     skipped: int
 
 
-def insert_if_absent(current: DataFrame | None, candidates: DataFrame, keys, order_col: str) -> InsertResult:
+def insert_if_absent(
+    current: DataFrame | None, candidates: DataFrame, keys, order_col: str, ties: tuple[str, ...] = ()
+) -> InsertResult:
     """``ON CONFLICT DO NOTHING``: keep the first candidate per key by ``order_col`` and append it
     only when the key is not yet in ``current``. Counts inserted and skipped rows."""
-    w = Window.partitionBy(*keys).orderBy(F.col(order_col).asc_nulls_last())
-    first = candidates.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
+    first = latest_per_key(candidates, keys, order_col, ties, ascending=True)
     new = first if current is None else first.join(current.select(*keys), list(keys), "left_anti")
     inserted = new.count()
     skipped = candidates.count() - inserted

@@ -12,11 +12,15 @@ SEASON_LONG = (
     "ELSE season_id END"
 )
 
+#: The latest delivery of a match; of several with one load time, the smallest by these columns.
+FIXTURE_TIES_SQL = "date_game, home_team_id, away_team_id, home_team_score, away_team_score"
+FIXTURE_ORDER = "loaded_at DESC NULLS LAST, " + FIXTURE_TIES_SQL
+
 MATCHES = f"""
 fx AS (
   SELECT * REPLACE ({SEASON_LONG} AS season_id)
   FROM fixtures
-  QUALIFY row_number() OVER (PARTITION BY match_id ORDER BY loaded_at DESC NULLS LAST) = 1
+  QUALIFY row_number() OVER (PARTITION BY match_id ORDER BY {FIXTURE_ORDER}) = 1
 ),
 played AS (
   SELECT *, home_team_score AS home_goals, away_team_score AS away_goals,
@@ -41,13 +45,13 @@ TEAM_ROWS = """
 tr AS (
   SELECT * REPLACE (lower(home_away) AS home_away)
   FROM team_match_stats
-  QUALIFY row_number() OVER (PARTITION BY match_id, team_id ORDER BY loaded_at DESC NULLS LAST) = 1
+  QUALIFY row_number() OVER (PARTITION BY match_id, team_id ORDER BY loaded_at DESC NULLS LAST, home_away, ttl_gls, ttl_sh) = 1
 )"""
 
 SEASON_ROWS = """
 sr AS (
   SELECT * FROM team_season_stats
-  QUALIFY row_number() OVER (PARTITION BY season_id, team_id ORDER BY fetched_at DESC NULLS LAST) = 1
+  QUALIFY row_number() OVER (PARTITION BY season_id, team_id ORDER BY fetched_at DESC NULLS LAST, matches_played, ttl_gls, ttl_tkl) = 1
 )"""
 
 TEAM_ORDER = "PARTITION BY league, team_id ORDER BY date_game, match_id"

@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchframe.operators import ingest as ing
 from matchframe.operators import storage
-from matchframe.operators.prepare import latest_fixtures
-from matchframe.plans.common_sql import SEASON_LONG
+from matchframe.functions.scalars import season_long
+from matchframe.operators.prepare import FIXTURE_TIES
+from matchframe.plans.common_sql import FIXTURE_ORDER, FIXTURE_TIES_SQL, SEASON_LONG
 from matchframe.session import new_run_dir
 from matchframe.sources import tables
 
@@ -246,18 +247,17 @@ FIXTURE_COLUMNS = [
 def upsert_fixtures_run(spark: SparkSession, deliveries: DataFrame, root: str) -> DataFrame:
     """Merge schedule deliveries into the current fixture table kept under ``root``.
 
-    The latest delivery per match wins (see ``storage.upsert``); the merged table is written as a
-    new snapshot and committed in the batch log, so re-running with the same or extended
-    deliveries gives the table a single run over all of them gives.
+    The latest delivery per match wins (see ``storage.upsert``). Only the parts of the table that the
+    deliveries belong to are rewritten, and the batch log commits them at once. Re-running with the
+    same or extended deliveries gives the table a single run over all of them gives.
     """
     log = ing.BatchLog(spark, root)
     last = log.latest()
-    current = spark.read.parquet(last["table"]) if last else None
-    merged = storage.upsert(current, latest_fixtures(deliveries), ["match_id"], "loaded_at")
-    folder = log.new_folder("table")
-    merged.write.parquet(folder)
-    log.commit({"table": folder})
-    return spark.read.parquet(folder)
+    table = storage.KeyedTable(spark, f"{root}/table", ("match_id",), "loaded_at", FIXTURE_TIES)
+    rows = deliveries.withColumn("season_id", season_long("season_id"))
+    version = table.merge(last["table"] if last else None, rows)
+    log.commit({"table": version})
+    return table.read(version)
 
 
 def upsert_fixtures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -268,7 +268,7 @@ def upsert_fixtures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 UPSERT_FIXTURES_SQL = f"""SELECT match_id, league, {SEASON_LONG} AS season_id, matchday, date_game, home_team_id,
        away_team_id, home_team_score, away_team_score, home_xg, away_xg, loaded_at
-FROM fixtures QUALIFY row_number() OVER (PARTITION BY match_id ORDER BY loaded_at DESC) = 1"""
+FROM fixtures QUALIFY row_number() OVER (PARTITION BY match_id ORDER BY {FIXTURE_ORDER}) = 1"""
 
 
 @dataclass
@@ -283,7 +283,7 @@ def insert_fixtures_if_absent_run(spark: SparkSession, deliveries: DataFrame, ro
     log = ing.BatchLog(spark, root)
     last = log.latest()
     current = spark.read.parquet(last["table"]) if last else None
-    result = storage.insert_if_absent(current, deliveries, ["match_id"], "loaded_at")
+    result = storage.insert_if_absent(current, deliveries, ["match_id"], "loaded_at", FIXTURE_TIES)
     folder = log.new_folder("table")
     result.table.write.parquet(folder)
     log.commit({"table": folder, "inserted": result.inserted, "skipped": result.skipped})
@@ -296,8 +296,8 @@ def insert_fixtures_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.table.select("match_id", "season_id", "home_team_score", "away_team_score", "loaded_at")
 
 
-INSERT_FIXTURES_IF_ABSENT_SQL = """SELECT match_id, season_id, home_team_score, away_team_score, loaded_at
-FROM fixtures QUALIFY row_number() OVER (PARTITION BY match_id ORDER BY loaded_at ASC) = 1"""
+INSERT_FIXTURES_IF_ABSENT_SQL = f"""SELECT match_id, season_id, home_team_score, away_team_score, loaded_at
+FROM fixtures QUALIFY row_number() OVER (PARTITION BY match_id ORDER BY loaded_at, {FIXTURE_TIES_SQL}) = 1"""
 
 
 def document_load_counts(spark: SparkSession, data_dir: str) -> DataFrame:

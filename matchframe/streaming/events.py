@@ -33,6 +33,9 @@ def event_stream(spark: SparkSession, source: str | tuple[str, str]) -> DataFram
     name pattern). New files in the folder are picked up by later runs."""
     path, options = (source, {}) if isinstance(source, str) else (source[0], {"pathGlobFilter": source[1]})
     schema = spark.read.options(**options).parquet(path).schema
+    if not options:
+        # a stream takes a single file only as the match of a pattern; this one matches just the path itself
+        path = f"{path[:-1]}[{path[-1]}]"
     return spark.readStream.schema(schema).options(**options).parquet(path)
 
 

@@ -108,3 +108,11 @@ def test_text_after_the_document_makes_it_unreadable(spark):
     docs = spark.createDataFrame([(str(k), b) for k, b in enumerate(bodies)], "doc_path string, body string")
     readable = {r.doc_path: r.readable for r in ing.parsed_documents(docs).collect()}
     assert readable == {str(k): k < 2 for k in range(len(bodies))}
+
+
+def test_a_field_of_another_shape_counts_as_absent(spark):
+    # made-up document whose match information is text
+    body = '{"match_id": "m1", "temporada": "2020-2021", "match_info": "none", "teams": [{"team_id": "a", "ttl_gls": 3}]}'
+    parsed = ing.parsed_documents(spark.createDataFrame([("data/L1/x/match_m1.json", body, None)], "doc_path string, body string, modified_at string"))
+    assert [(r.readable, r.stub) for r in parsed.collect()] == [(True, True)]
+    assert [(r.match_id, r.team_id, r.ttl_gls, r.matchday) for r in ing.document_team_rows(parsed).collect()] == [("m1", "a", 3, None)]

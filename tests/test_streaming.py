@@ -84,3 +84,12 @@ def test_late_events_stay_and_late_repeats_go(spark, tmp_path):
     assert deliver(("a", "2024-03-01"), ("b", "2024-03-02")) == ["a", "b"]
     assert deliver(("c", "2024-06-01")) == ["a", "b", "c"]
     assert deliver(("d", "2024-01-01"), ("a", "2024-07-01")) == ["a", "b", "c", "d"]
+
+
+def test_a_table_of_one_file_or_a_folder_gives_the_same_feed(spark, tmp_path):
+    log = f"{data_dir('sf0.001')}/chain_events.parquet"
+    folder = str(tmp_path / "log.parquet")
+    spark.read.parquet(log).repartition(3).write.parquet(folder)
+    keys = ["tx_hash", "log_index"]
+    one, many = (ev.run_event_feed(spark, path, str(tmp_path / name)).select(*keys) for name, path in (("a", log), ("b", folder)))
+    assert one.count() > 0 and one.exceptAll(many).isEmpty() and many.exceptAll(one).isEmpty()
