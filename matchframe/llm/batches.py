@@ -70,12 +70,15 @@ def powers(n: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
-def word_hashes(flat: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def word_hashes(
+    flat: np.ndarray, at: np.ndarray, gaps: np.ndarray = IS_SPACE
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Hash, start and end (in ``flat``) of every word, and the number of words before each text.
 
-    Words never cross texts. The last array has one more entry than there are texts.
+    Words are the longest runs of bytes that ``gaps`` doesn't mark, and never cross texts. The last array
+    has one more entry than there are texts.
     """
-    solid = ~IS_SPACE[flat]
+    solid = ~gaps[flat]
     first = solid.copy()
     first[1:] &= ~solid[:-1]
     edges = at[1:-1][at[1:-1] < len(flat)]
