@@ -25,12 +25,12 @@ def text_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return flat[at[0] : at[-1]], at - at[0]
 
 
-def text_runs(column: pa.Array, most: int = RUN_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """First row, bytes and offsets of successive runs of rows of at most ``most`` bytes."""
+def text_runs(column: pa.Array, most: int = RUN_BYTES, rows: int = 2**31) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """First row, bytes and offsets of successive runs of at most ``most`` bytes and ``rows`` rows."""
     flat, at = text_buffers(column)
     row, n = 0, len(at) - 1
     while row < n:
-        end = max(row + 1, int(np.searchsorted(at, at[row] + most, side="right")) - 1)
+        end = min(row + rows, max(row + 1, int(np.searchsorted(at, at[row] + most, side="right")) - 1))
         yield row, flat[at[row] : at[end]], at[row : end + 1] - at[row]
         row = end
 

@@ -22,7 +22,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchframe.llm.batches import lists
+from matchframe.llm.batches import lists, text_runs
 from matchframe.sources.tables import read_table
 
 #: How the vocabulary files split texts into pieces.
@@ -33,7 +33,11 @@ ASCII_PATTERN = (
 )
 VOCABULARY = "byte_bpe_50k.tiktoken"
 LONGEST_ROW = 256
-CACHED_PIECES = 300_000
+#: Bytes of learned pieces that a process keeps, with what Python adds to each.
+CACHE_BYTES = 32_000_000
+PIECE_OVERHEAD = 200
+#: Bytes of text that are encoded before their ids are handed on.
+STEP_BYTES = 1_000_000
 NONE = np.int32(2**31 - 1)
 
 
@@ -64,6 +68,7 @@ class PairCoder:
         self.token_starts = np.concatenate([[0], np.cumsum(self.token_sizes)])[:-1]
         self.token_bytes = np.frombuffer(b"".join(tokens), dtype=np.uint8)
         self.cache: dict[str, bytes] = {}  # of 32-bit ids
+        self.cached = 0
 
     def _fill(self, keys: np.ndarray, ranks: np.ndarray) -> None:
         """Open addressing: a key lies in the first free slot from its hash on."""
@@ -164,6 +169,7 @@ class PairCoder:
         """Encode and cache new pieces, grouped into matrices by length."""
         texts = list(pieces)
         data = [p.encode() for p in texts]
+        self.cached += 5 * sum(map(len, data)) + PIECE_OVERHEAD * len(data)
         sizes = np.fromiter(map(len, data), dtype=np.int64, count=len(data))
         order = np.argsort(sizes, kind="stable")
         sizes, k = sizes[order], 0
@@ -181,20 +187,11 @@ class PairCoder:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Token ids of each text."""
-        out, held, size = [], [], 0
-        for text in texts:
-            held.append((self.split_ascii if text.isascii() else self.split)(text))
-            size += len(text)
-            if size > 1_000_000:
-                out += self._ids(held)
-                held, size = [], 0
-        return out + self._ids(held)
-
-    def _ids(self, held: list[list[str]]) -> list[np.ndarray]:
-        known = set(chain.from_iterable(held))
-        if len(self.cache) > CACHED_PIECES:
+        held = [(self.split_ascii if text.isascii() else self.split)(text) for text in texts]
+        if self.cached > CACHE_BYTES:
             self.cache.clear()
-        self.learn(known.difference(self.cache))
+            self.cached = 0
+        self.learn(set(chain.from_iterable(held)).difference(self.cache))
         get = self.cache.__getitem__
         return [np.frombuffer(b"".join(map(get, pieces)), dtype=np.int32) for pieces in held]
 
@@ -206,33 +203,25 @@ class PairCoder:
         return self.token_bytes[place].tobytes()
 
 
-_CODERS: dict[str, PairCoder] = {}
-
-
-def shared_coder(path: str, ranks) -> PairCoder:
-    """The coder of a broadcast rank table, kept with its learned pieces for a process's next task."""
-    if path not in _CODERS:
-        _CODERS[path] = PairCoder(ranks.value)
-    return _CODERS[path]
-
-
 def encode_texts(spark: SparkSession, docs: DataFrame, vocabulary: str, text_col: str = "text") -> DataFrame:
-    """All columns of ``docs`` and ``token_ids``. The vocabulary file is read once, by the driver.
+    """All columns of ``docs`` and ``token_ids``. The driver reads the vocabulary file and sends out its pair table.
 
     A null text has no tokens, like an empty one. A column already named ``token_ids`` is replaced.
     """
-    ranks = spark.sparkContext.broadcast(read_ranks(vocabulary))
+    shared = spark.sparkContext.broadcast(PairCoder(read_ranks(vocabulary)))
     kept = docs.drop("token_ids")
     schema = kept.withColumn("token_ids", F.array().cast("array<int>")).schema
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = shared_coder(vocabulary, ranks)
+        coder = shared.value
         for batch in batches:
-            texts = batch.column(batch.schema.get_field_index(text_col))
-            ids = coder.encode([t or "" for t in texts.to_pylist()])
-            counts = np.array([len(x) for x in ids], dtype=np.int64)
-            tokens = lists(np.concatenate([np.zeros(0, np.int32), *ids]), counts, pa.int32())
-            yield pa.RecordBatch.from_arrays([*batch.columns, tokens], names=[*batch.schema.names, "token_ids"])
+            place = batch.schema.get_field_index(text_col)
+            for row, _, at in text_runs(batch.column(place), STEP_BYTES):
+                part = batch.slice(row, len(at) - 1)
+                ids = coder.encode([t or "" for t in part.column(place).to_pylist()])
+                counts = np.array([len(x) for x in ids], dtype=np.int64)
+                tokens = lists(np.concatenate([np.zeros(0, np.int32), *ids]), counts, pa.int32())
+                yield pa.RecordBatch.from_arrays([*part.columns, tokens], names=[*part.schema.names, "token_ids"])
 
     return kept.mapInArrow(encode, schema)
 
@@ -242,12 +231,12 @@ def decode_tokens(spark: SparkSession, docs: DataFrame, vocabulary: str, ids_col
 
     A column already named ``decoded`` is replaced.
     """
-    ranks = spark.sparkContext.broadcast(read_ranks(vocabulary))
+    shared = spark.sparkContext.broadcast(PairCoder(read_ranks(vocabulary)))
     kept = docs.drop("decoded")
     schema = kept.withColumn("decoded", F.lit(b"")).schema
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = shared_coder(vocabulary, ranks)
+        coder = shared.value
         for batch in batches:
             column = batch.column(batch.schema.get_field_index(ids_col))
             column = column.fill_null([]) if column.null_count else column

@@ -1,10 +1,10 @@
 """Text quality by nearest-neighbour voting over latent-semantic vectors.
 
-A text becomes a histogram of character-class trigrams (letters by case, digits, blanks, line ends,
-each common symbol) and of how often its words repeat, reduced to a few latent dimensions by a
-truncated singular value decomposition. A bounded sample of labelled texts is kept as vectors and
-broadcast; every text is compared with all of them by exact cosine, in blocks, and its nearest
-neighbours vote with their similarity as weight.
+A text becomes a vector of its terms, hashed and weighted by their rarity, and of its form: trigrams of
+character classes (letters by case, digits, blanks, line ends, punctuation, symbols) and how often words
+repeat. A truncated singular value decomposition reduces it to a few latent dimensions. A bounded sample of
+labelled texts is kept as vectors and broadcast; every text is compared with all of them by exact cosine, in
+blocks, and its nearest neighbours vote with their similarity as weight.
 
 The sample (``SAMPLE`` texts of each label, at most) bounds the broadcast to a few megabytes whatever
 the size of the corpus. Texts are scored where they are read, without any shuffle.
@@ -25,44 +25,71 @@ from matchframe.session import checkpoint_table
 from matchframe.sources.tables import read_table
 
 SAMPLE = 3000
-DIMENSIONS = 48
+DIMENSIONS = 64
 NEIGHBOURS = 15
+#: Texts that are turned into vectors at once, about 18 KB each.
 BLOCK_ROWS = 512
-SYMBOLS = "#*$%&|<>!?.,"
-
-_CLASS = np.full(256, 5, dtype=np.int32)
-_CLASS[128:] = 1  # letters outside ASCII, mostly small ones
-_CLASS[[*range(ord("a"), ord("z") + 1)]] = 1
-_CLASS[[*range(ord("A"), ord("Z") + 1)]] = 2
-_CLASS[[*range(ord("0"), ord("9") + 1)]] = 3
-_CLASS[[0x20, 0x09, 0x0B, 0x0C, 0x0D]] = 0
-_CLASS[0x0A] = 4
-for _k, _symbol in enumerate(SYMBOLS):
-    _CLASS[ord(_symbol)] = 6 + _k
-CLASSES = 6 + len(SYMBOLS)
+TERMS = 4096
+#: Weight of the terms beside a text's form.
+TERM_WEIGHT = 0.4
+
+LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], dtype=np.uint8)
+BLANK, SMALL, CAPITAL, DIGIT, LINE_END, PUNCTUATION, SYMBOL = range(7)
+CLASSES = 7
+
+
+def _class(char: int) -> int:
+    if char >= 128:
+        return SMALL  # letters outside ASCII, mostly small ones
+    if chr(char).isalnum():
+        return DIGIT if chr(char).isdigit() else CAPITAL if chr(char).isupper() else SMALL
+    return LINE_END if char == 0x0A else BLANK if chr(char) in " \t\x0b\x0c\r" else PUNCTUATION if chr(char) in ".,;:!?'\"-()" else SYMBOL
+
+
+_CLASS = np.array([_class(char) for char in range(256)], dtype=np.int32)
 REPEATS = 3
-FEATURES = CLASSES**3 + REPEATS
+FORM = CLASSES**3 + REPEATS
+FEATURES = FORM + TERMS
 
 
 def features(flat: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """Unit-length feature rows of the texts in ``flat`` between the offsets ``at``."""
+    """Feature rows of the texts in ``flat`` between the offsets ``at``: form, then hashed terms."""
     n = len(at) - 1
     out = np.zeros((n, FEATURES), dtype=np.float32)
     kind = _CLASS[flat]
     code = kind[:-2] * CLASSES**2 + kind[1:-1] * CLASSES + kind[2:] if len(flat) > 2 else np.zeros(0, np.int32)
-    hashes, _, _, words_at = word_hashes(flat, at)
+    hashes, _, _, words_at = word_hashes(LOWER[flat], at)
+    terms = (hashes % np.uint64(TERMS)).astype(np.int64)
     for row in range(n):
         grams = code[at[row] : max(at[row], at[row + 1] - 2)]
         if len(grams):
             out[row, : CLASSES**3] = np.sqrt(np.bincount(grams, minlength=CLASSES**3) / len(grams))
         own = hashes[words_at[row] : words_at[row + 1]]
+        if len(own):
+            out[row, FORM:] = np.sqrt(np.bincount(terms[words_at[row] : words_at[row + 1]], minlength=TERMS) / len(own))
         if len(own) > 3:
             pairs = np.sort(own[1:] * np.uint64(3) + own[:-1])
             threes = np.sort(own[2:] * np.uint64(9) + own[1:-1] * np.uint64(3) + own[:-2])
-            out[row, CLASSES**3 :] = np.sqrt(
+            out[row, CLASSES**3 : FORM] = np.sqrt(
                 [np.mean(own[1:] == own[:-1]), np.mean(pairs[1:] == pairs[:-1]), np.mean(threes[1:] == threes[:-1])]
             )
-    return unit_rows(out)
+    return out
+
+
+def latent_projection(rows: np.ndarray, dimensions: int) -> np.ndarray:
+    """Weights of the features times the first right singular vectors of the weighted ``rows``.
+
+    Terms are weighted by the logarithm of how few rows hold them. The vectors come from a random
+    projection with power steps, which needs no matrix of all pairs of features.
+    """
+    weights = np.ones(FEATURES, dtype=np.float32)
+    weights[FORM:] = TERM_WEIGHT * np.log((len(rows) + 1) / (np.count_nonzero(rows[:, FORM:], axis=0) + 1))
+    size = min(dimensions + 16, len(rows))
+    basis = np.random.default_rng(0).standard_normal((FEATURES, size)).astype(np.float32)
+    for _ in range(4):
+        span, _ = np.linalg.qr(rows @ (weights[:, None] * basis))
+        basis = weights[:, None] * (rows.T @ span)
+    return weights[:, None] * np.linalg.svd(basis, full_matrices=False)[0][:, :dimensions]
 
 
 def unit_rows(rows: np.ndarray) -> np.ndarray:
@@ -118,7 +145,7 @@ def fit_voters(
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, flat, at in text_runs(batch.column(1)):
+            for row, flat, at in text_runs(batch.column(1), rows=BLOCK_ROWS):
                 found = features(flat, at).astype(np.float16)
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -135,30 +162,29 @@ def fit_voters(
     if not len(marks):
         return Voters(np.zeros((FEATURES, 1), np.float32), np.zeros((0, 1), np.float32), marks)
     dense = np.frombuffer(b"".join(rows["_row"].to_pylist()), dtype=np.float16).reshape(-1, FEATURES)
-    used = np.flatnonzero(dense.any(axis=0))
-    part = dense[:, used].astype(np.float32)
-    _, basis = np.linalg.eigh(part.T @ part)
-    projection = np.zeros((FEATURES, min(dimensions, len(used))), dtype=np.float32)
-    projection[used] = basis[:, ::-1][:, :dimensions]
-    return Voters(projection, unit_rows(part @ projection[used]), marks)
+    dense = dense.astype(np.float32)
+    projection = latent_projection(dense, dimensions)
+    return Voters(projection, unit_rows(dense @ projection), marks)
 
 
-def score_texts(spark: SparkSession, docs: DataFrame, voters: Voters, text_col: str = "text") -> DataFrame:
-    """All columns of ``docs`` and ``score``, 0 to 1, higher for label 1; a ``score`` column is replaced.
+def score_texts(
+    spark: SparkSession, docs: DataFrame, voters: Voters, text_col: str = "text", score_col: str = "score"
+) -> DataFrame:
+    """All columns of ``docs`` and ``score_col``, 0 to 1, higher for label 1; a column of that name is replaced.
 
     Null and empty texts have no features; they score as the neighbours that are nearest to nothing.
     """
     shared = spark.sparkContext.broadcast(voters)
-    kept = docs.drop("score")
+    kept = docs.drop(score_col)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column(batch.schema.get_field_index(text_col))
-            found = [shared.value.scores(features(flat, at)) for _, flat, at in text_runs(texts)]
+            found = [shared.value.scores(features(flat, at)) for _, flat, at in text_runs(texts, rows=BLOCK_ROWS)]
             values = pa.array(np.concatenate([np.zeros(0), *found]), type=pa.float64())
-            yield pa.RecordBatch.from_arrays([*batch.columns, values], names=[*batch.schema.names, "score"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, values], names=[*batch.schema.names, score_col])
 
-    return kept.mapInArrow(score, kept.withColumn("score", F.lit(0.0)).schema)
+    return kept.mapInArrow(score, kept.withColumn(score_col, F.lit(0.0)).schema)
 
 
 #: Documents with a lower score count as bad.

@@ -106,19 +106,19 @@ def scan_history(
     ``blob`` (SHA-256 of the content) and ``spans``.
 
     ``new_ledger`` starts an empty ledger at a path that does not exist yet. A null text counts as
-    empty; repeated rows each get their row; a row with a null id gets the findings of its content
-    if another path holds it or the ledger knows it, else none. Other columns are ignored.
+    empty; repeated rows, and rows with a null or repeated id, each get the findings of their own
+    content. Other columns are ignored.
     """
     files = versions.select(F.col(id_col).alias("_id"), F.coalesce(F.col(text_col), F.lit("")).alias("_text"))
     paths = checkpoint_table(spark, files.select("_id", F.sha2("_text", 256).alias("blob")), "blob-paths")
-    unseen = paths.filter(F.col("_id").isNotNull()).groupBy("blob").agg(F.min("_id").alias("_id"))
+    unseen = paths.groupBy("blob").agg(F.min("_id").alias("_id"))
     if not new_ledger:
         known = spark.read.parquet(ledger_path).filter(F.col("rules") == rules_version).select("blob")
         unseen = unseen.join(known, "blob", "left_anti")
     unseen = checkpoint_table(spark, unseen, "blobs-unseen")
     scanned = (
-        files.join(unseen.hint("shuffle_hash"), "_id")
-        .filter(F.sha2("_text", 256) == F.col("blob"))
+        files.withColumn("_blob", F.sha2("_text", 256))
+        .join(unseen.withColumnRenamed("_id", "_first").hint("shuffle_hash"), (F.col("_blob") == F.col("blob")) & F.col("_id").eqNullSafe(F.col("_first")))
         .select("blob", F.lit(rules_version).alias("rules"), text_spans(F.col("_text"), rules).alias("spans"))
     )
     scanned.write.mode("append").parquet(ledger_path)
@@ -168,3 +168,32 @@ def redact(text: Column, spans: Column, mark: str = "[secret]") -> Column:
         spans, start, step, lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text)))
     )
     return F.when(F.size(spans) > 0, whole).otherwise(text)
+
+
+def redact_texts(
+    spark: SparkSession,
+    docs: DataFrame,
+    ledger_path: str,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    size_col: str | None = None,
+    new_ledger: bool = False,
+) -> DataFrame:
+    """``docs`` with the secrets of every text replaced by a mark, and nothing else changed but ``size_col``,
+    which holds the text's length in characters.
+
+    Contents that the ledger lacks are scanned first. Findings are joined by content, so a row with a null
+    or repeated id loses its own secrets and no others.
+    """
+    found = scan_history(spark, docs, ledger_path, id_col, text_col, new_ledger=new_ledger)
+    found = found.filter(F.size("spans") > 0).select(F.col("blob").alias("_secret_blob"), F.col("spans").alias("_secret_spans"))
+    found = checkpoint_table(spark, found.dropDuplicates(["_secret_blob"]), "secrets")
+    marked = docs.join(found, F.sha2(text_col, 256) == F.col("_secret_blob"), "left")
+    hit = F.col("_secret_spans").isNotNull()
+    # under a name of its own: inside lambda functions a name means the new column of a projection first
+    marked = marked.withColumn("_secret_free", F.when(hit, redact(F.col(text_col), F.col("_secret_spans"))).otherwise(F.col(text_col)))
+    new = {text_col: F.col("_secret_free")}
+    if size_col:
+        size = F.length("_secret_free").cast(docs.schema[size_col].dataType)
+        new[size_col] = F.when(hit, size).otherwise(F.col(size_col))
+    return marked.select([new[name].alias(name) if name in new else F.col(name) for name in docs.columns])

@@ -17,10 +17,38 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from matchframe.llm.byte_pairs import encode_texts, vocabulary_path
+from matchframe.session import checkpoint_table, new_run_dir
+from matchframe.sources.tables import read_table
+
 BLOCK_TOKENS = 1_000_000
+#: The default vocabulary's id for the end of a text.
+END_OF_TEXT = 50256
 FOUND = "path string, block bigint, ends array<bigint>"
 
 
+def write_token_files(spark: SparkSession, docs: DataFrame, path: str, vocabulary: str, separator: int = END_OF_TEXT) -> None:
+    """Write the 16-bit token ids of every text of ``docs`` to flat files, each text followed by ``separator``.
+
+    Null and empty texts leave only their separator. A vocabulary with ids beyond 16 bits is refused. Spark's text
+    writer puts the raw bytes into the files: the separator's two bytes are its line separator.
+    """
+
+    def raw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            column = batch.column(0)
+            ids = column.flatten().to_numpy(zero_copy_only=False)
+            if ids.max(initial=0) > 0xFFFF:
+                raise ValueError("token ids do not fit into 16 bits")
+            offsets = (np.concatenate([[0], np.cumsum(np.diff(column.offsets.to_numpy()))]) * 2).astype(np.int32)
+            data = pa.StringArray.from_buffers(len(column), pa.py_buffer(offsets), pa.py_buffer(ids.astype("<u2")))
+            yield pa.RecordBatch.from_arrays([data], names=["value"])
+
+    tokens = encode_texts(spark, docs.select("text"), vocabulary).select("token_ids").mapInArrow(raw, "value string")
+    ending = separator.to_bytes(2, "little").decode("latin-1")
+    tokens.write.option("lineSep", ending).option("encoding", "ISO-8859-1").text(path)
+
+
 def separator_positions(blocks: DataFrame, separator: int, dtype: str) -> DataFrame:
     """From (path, all, block, start, size), counted in tokens: where documents end in each block."""
     width = np.dtype(dtype).itemsize
@@ -61,16 +89,22 @@ def document_lengths(
         (F.col("block") * block_tokens).alias("start"),
         F.least(F.lit(block_tokens), F.col("all") - F.col("block") * block_tokens).alias("size"),
     )
-    found = separator_positions(blocks.repartition("path", "block"), separator, dtype)
+    found = checkpoint_table(spark, separator_positions(blocks.repartition("path", "block"), separator, dtype), "separators")
+    # only one row per block goes through the scan of a file; the positions join it again
     before = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    scanned = found.select(
-        "path",
-        "ends",
-        F.coalesce(F.max(F.array_max("ends")).over(before), F.lit(-1)).alias("last"),
-        F.coalesce(F.sum(F.size("ends")).over(before), F.lit(0)).alias("count"),
+    sums = found.select("path", "block", F.array_max("ends").alias("end"), F.size("ends").alias("n")).select(
+        "path", "block", F.coalesce(F.max("end").over(before), F.lit(-1)).alias("last"), F.coalesce(F.sum("n").over(before), F.lit(0)).alias("count")
     )
+    scanned = found.join(sums, ["path", "block"])
     one = scanned.select("path", "last", "count", "ends", F.posexplode("ends").alias("k", "end"))
     start = F.when(F.col("k") == 0, F.col("last")).otherwise(F.get("ends", F.col("k") - 1)) + 1
     return one.select(
         "path", (F.col("count") + F.col("k")).alias("document"), start.alias("start"), (F.col("end") - start).alias("n_tokens")
     )
+
+
+def document_token_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the documents as token files and return the length of every document found in them."""
+    path = new_run_dir(spark, "token-files")
+    write_token_files(spark, read_table(spark, data_dir, "documents"), path, vocabulary_path())
+    return document_lengths(spark, path, END_OF_TEXT)

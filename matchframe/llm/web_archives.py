@@ -53,6 +53,7 @@ def write_archives(spark: SparkSession, pages: DataFrame, path: str) -> None:
 
     Of equal payloads of ``LEAST_REVISIT_BYTES`` or more, the one with the smallest page_id is the
     response. Null payloads are empty and null addresses blank; rows without a page_id are skipped.
+    A ``page_id`` names one capture: of rows that repeat one, readers keep a single capture.
     """
     rows = pages.filter("page_id is not null").select(
         "page_id",
@@ -184,10 +185,11 @@ def assemble_captures(records: DataFrame) -> DataFrame:
 
 
 def page_captures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive every page, read the archives back and return one row per capture."""
+    """Archive every page, read the archives back and return one row per capture, with the request and
+    metadata records that belong to its response."""
     path = new_run_dir(spark, "web-archives")
     write_archives(spark, read_table(spark, data_dir, "pages"), path)
-    captures = assemble_captures(read_records(spark, path, blocks=False))
+    captures = assemble_captures(read_records(spark, path))
     page = lambda record_id: F.regexp_extract(record_id, r"^<urn:capture:(-?\d+):", 1).cast("bigint")
     return captures.select(
         page("record_id").alias("page_id"),
@@ -196,4 +198,6 @@ def page_captures(spark: SparkSession, data_dir: str) -> DataFrame:
         "response.record_type",
         F.when(F.col("response.refers_to").isNotNull(), page("response.refers_to")).alias("refers_to"),
         "target_uri",
+        "request",
+        "metadata",
     )

@@ -4,8 +4,10 @@ import gzip
 import hashlib
 
 import numpy as np
+from texts import corpus, frame
 
-from matchframe.llm.token_files import document_lengths
+from matchframe.llm.byte_pairs import encode_texts, vocabulary_path
+from matchframe.llm.token_files import document_lengths, write_token_files
 from matchframe.llm.web_archives import assemble_captures, parse_archive, read_records, write_archives
 
 
@@ -42,3 +44,12 @@ def test_documents_of_token_files(spark, tmp_path):
     for r in document_lengths(spark, str(tmp_path), separator=9, block_tokens=4).orderBy("path", "document").collect():
         found.setdefault(r["path"][-1], []).append(r["n_tokens"])
     assert found == {name: lengths for name, lengths in files.items() if lengths}
+
+
+def test_written_token_files_give_the_lengths_back(spark, tmp_path):
+    docs, vocabulary = frame(spark, corpus()).coalesce(1), vocabulary_path()
+    write_token_files(spark, docs, str(tmp_path / "tokens"), vocabulary)
+    found = document_lengths(spark, str(tmp_path / "tokens"), 50256, block_tokens=5000).orderBy("document").collect()
+    assert [r.n_tokens for r in found] == [len(r.token_ids) for r in encode_texts(spark, docs, vocabulary).collect()]
+    write_token_files(spark, docs.limit(0), str(tmp_path / "none"), vocabulary)
+    assert document_lengths(spark, str(tmp_path / "none"), 50256).count() == 0
