@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from matchframe.functions.scalars import parse_score
+from matchframe.operators.prepare import latest_per_key
 
 CELL_SCHEMA = T.StructType(
     [
@@ -113,9 +114,7 @@ def _page_cells(batches):
 
 def latest_ok_pages(pages: DataFrame) -> DataFrame:
     """Per url the latest fetch with status 200 and a non-empty body."""
-    ok = pages.filter((F.col("status") == 200) & (F.length(F.trim("html")) > 0))
-    w = Window.partitionBy("url").orderBy(F.desc("fetched_at"))
-    return ok.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
+    return latest_per_key(pages.filter((F.col("status") == 200) & (F.length(F.trim("html")) > 0)), ["url"], "fetched_at")
 
 
 def html_table_cells(pages: DataFrame) -> DataFrame:
@@ -222,148 +221,3 @@ def table_rows(cells: DataFrame, table_prefix: str, stats=None, text_columns=())
         return num
 
     return out.select(*keys, *[typed(s).alias(s) for s in stats])
-
-
-# ---------------------------------------------------------------- match report events
-
-EVENT_SCHEMA = T.StructType(
-    [
-        T.StructField("url", T.StringType()),
-        T.StructField("seq", T.IntegerType()),
-        T.StructField("side", T.StringType()),
-        T.StructField("minute_text", T.StringType()),
-        T.StructField("score", T.StringType()),
-        T.StructField("player1", T.StringType()),
-        T.StructField("player2", T.StringType()),
-        T.StructField("event_type", T.StringType()),
-    ]
-)
-_VOID = {"br", "img", "hr", "input", "meta", "link", "wbr", "source", "col", "area", "base", "embed", "param", "track"}
-
-
-class _Events(HTMLParser):
-    """Collects the event blocks of a match report page.
-
-    Inside the element with id ``events_wrap`` every ``div`` whose classes are ``event a`` (home)
-    or ``event b`` (away) is one event; its small element tree is kept and read as: first child
-    = minute text with the score in ``small > span``; second child = an icon whose second class is
-    the event type, then a block with the first player and, in ``small > a``, the second player.
-    """
-
-    def __init__(self):
-        super().__init__(convert_charrefs=True)
-        self.events: list[tuple] = []
-        self._depth = 0
-        self._wrap_depth = None
-        self._stack: list[dict] = []
-
-    def handle_starttag(self, tag, attrs):
-        a = dict(attrs)
-        if tag in _VOID:
-            return
-        self._depth += 1
-        if a.get("id") == "events_wrap" and self._wrap_depth is None:
-            self._wrap_depth = self._depth
-            return
-        if self._wrap_depth is None:
-            return
-        classes = (a.get("class") or "").split()
-        node = {"tag": tag, "cls": classes, "children": [], "text": []}
-        if self._stack:
-            self._stack[-1]["children"].append(node)
-            self._stack.append(node)
-        elif tag == "div" and len(classes) == 2 and classes[0] == "event" and classes[1] in ("a", "b"):
-            self._stack.append(node)
-
-    def handle_endtag(self, tag):
-        if tag in _VOID:
-            return
-        if self._stack:
-            node = self._stack.pop()
-            if not self._stack:
-                self._emit(node)
-        if self._wrap_depth is not None and self._depth == self._wrap_depth:
-            self._wrap_depth = None
-        self._depth -= 1
-
-    def handle_data(self, data):
-        if self._stack:
-            self._stack[-1]["text"].append(data)
-
-    @staticmethod
-    def _all_text(node) -> str:
-        parts = ["".join(node["text"])] + [_Events._all_text(c) for c in node["children"]]
-        return " ".join(" ".join(parts).split())
-
-    @staticmethod
-    def _find(node, *path):
-        for tag in path:
-            kids = [c for c in node["children"] if c["tag"] == tag]
-            if not kids:
-                return None
-            node = kids[0]
-        return node
-
-    def _emit(self, ev):
-        divs = [c for c in ev["children"] if c["tag"] == "div"]
-        if len(divs) < 2:
-            return
-        head, body = divs[0], divs[1]
-        minute = " ".join("".join(head["text"]).split())
-        score_node = self._find(head, "small", "span")
-        parts = [c for c in body["children"] if c["tag"] == "div"]
-        icon = parts[0] if parts else None
-        etype = icon["cls"][1] if icon is not None and len(icon["cls"]) > 1 else None
-        who = parts[1] if len(parts) > 1 else None
-        p1_node = self._find(who, "div") if who is not None else None
-        p2_node = self._find(who, "small", "a") if who is not None else None
-        self.events.append(
-            (
-                "home" if ev["cls"][1] == "a" else "away",
-                minute,
-                self._all_text(score_node) if score_node else None,
-                self._all_text(p1_node) if p1_node else None,
-                self._all_text(p2_node) if p2_node else None,
-                etype,
-            )
-        )
-
-
-def _page_events(batches):
-    cols = [f.name for f in EVENT_SCHEMA.fields]
-    for pdf in batches:
-        out = []
-        for url, html in zip(pdf["url"], pdf["html"]):
-            if not isinstance(html, str) or "events_wrap" not in html:
-                continue
-            p = _Events()
-            p.feed(html)
-            p.close()
-            out.extend((url, i, *e) for i, e in enumerate(p.events))
-        frame = pd.DataFrame(out, columns=cols)
-        frame["seq"] = frame["seq"].astype("int32")
-        yield frame
-
-
-def match_events(pages: DataFrame) -> DataFrame:
-    """Goals, cards and substitutions of every stored match report page.
-
-    One row per event: match id (from the page address), side, minute and added time as numbers
-    (``45+2`` gives 45 and 2), score after the event, first and second player (scorer and
-    assister, player off and on) and event type. Rows are ordered by minute, then added time,
-    never by the minute text.
-    """
-    raw = pages.select("url", "html").mapInPandas(_page_events, EVENT_SCHEMA)
-    clean = F.regexp_replace("minute_text", "[^0-9+]", "")
-    return raw.select(
-        F.regexp_extract("url", r"/matches/([^/]+)", 1).alias("match_id"),
-        "url",
-        "seq",
-        "side",
-        F.regexp_extract(clean, r"^(\d+)", 1).try_cast("int").alias("minute"),
-        F.coalesce(F.regexp_extract(clean, r"\+(\d+)", 1).try_cast("int"), F.lit(0)).alias("added_time"),
-        "score",
-        "player1",
-        "player2",
-        "event_type",
-    )

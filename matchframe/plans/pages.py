@@ -1,10 +1,12 @@
-"""Jobs over the stored HTML pages: every table cell, and schedule pages to fixture rows."""
+"""Jobs over the stored HTML pages: table cells, fixtures, match reports and season statistics."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from matchframe.operators import pages as pg
+from matchframe.operators import report_pages as rp
+from matchframe.session import new_run_dir
 from matchframe.sources import tables
 
 
@@ -22,7 +24,37 @@ def ingest_schedule_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return pg.schedule_rows(pg.html_table_cells(_pages(spark, data_dir)))
 
 
+def _reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rp.parsed_reports(tables.read_table(spark, data_dir, "match_pages"))
+
+
 def match_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Goals, cards and substitutions with minute, added time and players from every stored match
-    report page (latest successful fetch per address)."""
-    return pg.match_events(_pages(spark, data_dir))
+    """Goals, cards and substitutions with minute, added time and players of every stored match report."""
+    pages = [tables.read_table(spark, data_dir, name).select("url", "fetched_at", "status", "html") for name in ("match_pages", "stat_pages")]
+    return rp.match_events(rp.parsed_reports(pages[0].unionByName(pages[1])))
+
+
+def player_match_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each player's statistics per match."""
+    return rp.player_match_stats(_reports(spark, data_dir))
+
+
+def lineups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Starting players and bench of every match, with position and minutes played."""
+    return rp.lineups(_reports(spark, data_dir))
+
+
+def shot_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every shot with shooter, minute, expected goals, outcome and the action that created it."""
+    return rp.shot_events(_reports(spark, data_dir))
+
+
+def load_match_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the stored match reports into new tables and return the team statistics."""
+    pages = tables.read_table(spark, data_dir, "match_pages")
+    return rp.load_match_reports(spark, pages, new_run_dir(spark, "match-reports")).teams.drop("fetched_at")
+
+
+def team_season_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All season statistics of every team, for and against."""
+    return rp.team_season_pages(tables.read_table(spark, data_dir, "season_pages"))

@@ -111,13 +111,13 @@ EVENT_PAGE = """<html><body><div class="scorebox">A v B</div>
 
 
 def test_match_events_from_report_page(spark):
-    from matchframe.operators import pages as pg
+    from matchframe.operators import report_pages as rp
 
     pages = spark.createDataFrame(
         [("https://stats.example.org/en/matches/abc12345/A-B", EVENT_PAGE), ("https://stats.example.org/en/comps/1/", "<p>no events</p>")],
         ["url", "html"],
-    )
-    ev = pg.match_events(pages).orderBy("minute", "added_time").toPandas()
+    ).selectExpr("*", "200 AS status", "timestamp_ntz'2024-01-01 00:00:00' AS fetched_at")
+    ev = rp.match_events(rp.parsed_reports(pages)).orderBy("minute", "added_time").toPandas()
     assert list(ev.minute) == [9, 45, 60] and list(ev.added_time) == [0, 2, 0]
     assert list(ev.side) == ["home", "away", "away"]
     assert list(ev.event_type) == ["goal", "yellow_card", "substitute_in"]
