@@ -8,9 +8,10 @@ per-league statistics they join back (maximum matchday, result shares) are one r
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from matchframe.functions.stats import safe_corr
 from matchframe.operators.match_reports import metric_rows
 from matchframe.operators.prepare import ORDER_COLS
 
@@ -257,3 +258,51 @@ def impute_defaults(df: DataFrame, numeric_fill: float = 0, text_fill: str = "Un
     numeric = [f.name for f in df.schema.fields if f.dataType.typeName() in ("integer", "long", "double", "float", "short", "decimal")]
     text = [f.name for f in df.schema.fields if f.dataType.typeName() == "string"]
     return df.fillna(numeric_fill, subset=numeric).fillna(text_fill, subset=text)
+
+
+TREND_METRICS = ("ttl_gls", "ttl_sh", "avg_poss", "pct_pass_cmp", "ttl_yellow_cards")
+
+
+def season_phase(matchday) -> Column:
+    """early (matchday 1 to 10), middle (11 to 28) or late (29 to 38); null outside."""
+    day = F.col(matchday) if isinstance(matchday, str) else matchday
+    return F.when(day.between(1, 10), "early").when(day.between(11, 28), "middle").when(day.between(29, 38), "late")
+
+
+def context_trends(team_rows: DataFrame, matches: DataFrame, metrics=TREND_METRICS) -> DataFrame:
+    """Metrics by result, season, season phase and team-season: n, mean, std and correlation with the matchday.
+
+    All groupings come from one scan and one aggregation over grouping sets. Rows whose match is unknown are
+    dropped, and a row without a value, such as a friendly without a phase, is left out of that grouping.
+    """
+    played = matches.select("match_id", "matchday", "home_team_id", "away_team_id", "home_team_score", "away_team_score")
+    rows = team_rows.select("match_id", "league", "season_id", "team_id", *metrics).join(played, "match_id")
+    own, other = F.col("home_team_score"), F.col("away_team_score")
+    lead = F.when(F.col("team_id") == F.col("home_team_id"), own - other).when(F.col("team_id") == F.col("away_team_id"), other - own)
+    groups = {
+        "result": F.when(lead > 0, "win").when(lead == 0, "draw").when(lead < 0, "loss"),
+        "season": F.col("season_id"),
+        "phase": season_phase("matchday"),
+        "team_season": F.concat("team_id", F.lit("/"), "season_id"),
+    }
+    day = F.col("matchday").cast("double")
+    values = [F.col(metric).cast("double").alias(metric) for metric in metrics]
+    rows = rows.select("league", *[value.alias(f"_{name}") for name, value in groups.items()], day.alias("_day"), *values)
+
+    def statistics(metric: str) -> Column:
+        # moments of the pairs: both the metric and the matchday must be known
+        value, paired = F.col(metric), F.when(F.col(metric).isNotNull(), F.col("_day"))
+        both = F.when(F.col("_day").isNotNull(), value)
+        varied = (F.min(both) < F.max(both)) & (F.min(paired) < F.max(paired))
+        r = F.when(varied, safe_corr(F.covar_samp(both, paired), F.stddev_samp(both), F.stddev_samp(paired)))
+        return F.struct(F.lit(metric).alias("metric"), F.count(value).alias("n"), F.avg(value).alias("mean"), F.stddev_samp(value).alias("std"), r.alias("r")).alias(metric)
+
+    sets = [["league", f"_{name}"] for name in groups]
+    keys = ["league", *[f"_{name}" for name in groups]]
+    # the bits of the grouping id mark the columns that a set leaves out, the last column lowest
+    bits = {name: sum(1 << (len(groups) - 1 - k) for k, other in enumerate(groups) if other != name) for name in groups}
+    grouped = rows.groupingSets(sets, *keys).agg(F.grouping_id().alias("_set"), *[statistics(metric) for metric in metrics])
+    grouping = F.coalesce(*[F.when(F.col("_set") == value, name) for name, value in bits.items()])
+    value = F.coalesce(*[F.col(f"_{name}") for name in groups])
+    long = grouped.select("league", grouping.alias("grouping"), value.alias("group_value"), F.explode(F.array(*metrics)).alias("_one"))
+    return long.filter("group_value is not null and _one.n > 0").select("league", "grouping", "group_value", "_one.*")

@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchframe.operators import features as feat
+from matchframe.operators.elo_store import continue_ratings
 from matchframe.operators.prepare import latest_fixtures, played_matches, team_long
 from matchframe.plans.common_sql import MATCHES, TEAM_ORDER, with_ctes
-from matchframe.session import checkpoint_table
+from matchframe.session import checkpoint_table, new_run_dir
 from matchframe.sources import tables
 
 
@@ -186,6 +187,25 @@ FROM post GROUP BY league, team_id"""
 )
 
 
+def elo_resume(spark: SparkSession, data_dir: str, first_until: str = "2024-07-01 00:00:00") -> DataFrame:
+    """Ratings saved after the matches before ``first_until``, and carried on with the later ones alone."""
+    fixtures, root = tables.fixtures(spark, data_dir), new_run_dir(spark, "elo-ratings")
+    saved = continue_ratings(spark, fixtures, root, first_until).select("league", "team_id", F.col("rating").alias("saved_rating"))
+    return continue_ratings(spark, fixtures, root).join(saved, ["league", "team_id"], "left").select(
+        "league", "team_id", "saved_rating", "rating", "new_matches"
+    )
+
+
+ELO_RESUME_SQL = (
+    ELO_RATINGS_SQL.split("SELECT league, team_id, arg_max(rating")[0]
+    + """SELECT league, team_id,
+       arg_max(rating, (date_game, match_id)) FILTER (WHERE date_game < TIMESTAMP '2024-07-01') AS saved_rating,
+       arg_max(rating, (date_game, match_id)) AS rating,
+       count(*) FILTER (WHERE date_game >= TIMESTAMP '2024-07-01') AS new_matches
+FROM post GROUP BY league, team_id"""
+)
+
+
 def position_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each side's league position, points and rates before kick-off, with gaps."""
     return feat.position_features(_played(spark, data_dir))

@@ -175,3 +175,31 @@ TEAM_NAME_LOOKUP_SQL = """WITH names AS (
 dim AS (SELECT team_id, arg_min(name, (-n, name)) AS team_name FROM c GROUP BY team_id),
 ids AS (SELECT DISTINCT team_id FROM team_match_stats)
 SELECT ids.team_id, coalesce(dim.team_name, 'Team_' || ids.team_id) AS team_name FROM ids LEFT JOIN dim USING (team_id)"""
+
+
+def context_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Team metrics by result, season, season phase and team-season, with their trend over the matchdays."""
+    return mc.context_trends(_rows(spark, data_dir), _latest(spark, data_dir))
+
+
+CONTEXT_TRENDS_SQL = (
+    with_ctes(MATCHES, TEAM_ROWS)
+    + f""", j AS (
+  SELECT tr.league, tr.season_id, tr.team_id, fx.matchday, {", ".join(f"CAST(tr.{m} AS DOUBLE) AS {m}" for m in mc.TREND_METRICS)},
+         CASE WHEN tr.team_id = fx.home_team_id THEN fx.home_team_score - fx.away_team_score
+              WHEN tr.team_id = fx.away_team_id THEN fx.away_team_score - fx.home_team_score END AS lead
+  FROM tr JOIN fx USING (match_id)
+),
+g AS (
+  SELECT *, 'result' AS grouping, CASE WHEN lead > 0 THEN 'win' WHEN lead = 0 THEN 'draw' WHEN lead < 0 THEN 'loss' END AS group_value FROM j
+  UNION ALL SELECT *, 'season', season_id FROM j
+  UNION ALL SELECT *, 'phase', CASE WHEN matchday BETWEEN 1 AND 10 THEN 'early' WHEN matchday BETWEEN 11 AND 28 THEN 'middle'
+                                    WHEN matchday BETWEEN 29 AND 38 THEN 'late' END FROM j
+  UNION ALL SELECT *, 'team_season', team_id || '/' || season_id FROM j
+),
+m AS ({_unpivot("g", "league, grouping, group_value, matchday", mc.TREND_METRICS)})
+SELECT league, grouping, group_value, metric, count(value) AS n, avg(value) AS mean, stddev_samp(value) AS std,
+       CASE WHEN count(DISTINCT CASE WHEN matchday IS NOT NULL THEN value END) > 1
+             AND count(DISTINCT CASE WHEN value IS NOT NULL THEN matchday END) > 1 THEN corr(value, matchday) END AS r
+FROM m WHERE group_value IS NOT NULL GROUP BY ALL HAVING count(value) > 0"""
+)
