@@ -8,8 +8,9 @@ from __future__ import annotations
 
 from dataclasses import asdict, dataclass
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchframe.operators.ingest import BatchLog
@@ -95,3 +96,49 @@ def continue_ratings(spark: SparkSession, fixtures: DataFrame, root: str, until:
     latest.select("match_id").write.parquet(folders["known"])
     log.commit({**folders, **marks, "until": until or ""})
     return spark.read.parquet(folders["ratings"])
+
+
+TUNED_K, TUNED_HOME_ADVANTAGE = (10, 20, 30, 40), (0, 50, 100, 150)
+
+
+def tune_elo(split_matches: DataFrame, ks=TUNED_K, home_advantages=TUNED_HOME_ADVANTAGE) -> DataFrame:
+    """Errors of every pair of settings per league, and the ``best`` pair by the training matches.
+
+    ``split_matches`` has ``split`` train or test, where a league's training matches come first. Ratings move over those
+    and stay fixed for the test matches; both errors are mean squares of actual minus expected score. All settings are
+    tried in one pass over each league. Of equally good ones the least ``k``, then the least home advantage, is best.
+    """
+    grid = [(k, home) for k in ks for home in home_advantages]
+    step, edge = (np.array([pair[k] for pair in grid], dtype=float) for k in (0, 1))
+    points = F.when(F.col("result") == "H", 1.0).when(F.col("result") == "D", 0.5).otherwise(0.0)
+    rows = split_matches.select("league", "date_game", "match_id", "home_team_id", "away_team_id", points.alias("score"), (F.col("split") == "train").alias("train"))
+
+    def fold(batches):
+        league, start, ratings, errors, seen = None, np.full(len(grid), ELO_INITIAL), {}, None, None
+
+        def finished():
+            means = [errors[k] / seen[k] if seen[k] else [None] * len(grid) for k in (True, False)]
+            columns = {"league": league, "k": [k for k, _ in grid], "home_advantage": [home for _, home in grid]}
+            return pd.DataFrame({**columns, "train_error": means[0], "test_error": means[1]})
+
+        for batch in batches:
+            for now, home, away, score, train in zip(*(batch[c] for c in ("league", "home_team_id", "away_team_id", "score", "train")), strict=True):
+                if now != league:
+                    if errors:
+                        yield finished()
+                    league, ratings, errors, seen = now, {}, {True: np.zeros(len(grid)), False: np.zeros(len(grid))}, {True: 0, False: 0}
+                own, other, train = ratings.get(home, start), ratings.get(away, start), bool(train)
+                miss = score - 1 / (1 + 10 ** ((other - own - edge) / 400))
+                errors[train] += miss**2
+                seen[train] += 1
+                if train:
+                    ratings[home], ratings[away] = own + step * miss, other - step * miss
+        if errors:
+            yield finished()
+
+    ordered = rows.repartition("league").sortWithinPartitions("league", "date_game", "match_id")
+    tried = ordered.mapInPandas(fold, "league string, k int, home_advantage int, train_error double, test_error double")
+    least = F.min("train_error").over(Window.partitionBy("league"))
+    near = F.col("train_error").isNull() | (F.col("train_error") <= least + 1e-9)
+    first = F.min(F.when(near, F.struct("k", "home_advantage"))).over(Window.partitionBy("league"))
+    return tried.withColumn("best", F.struct("k", "home_advantage") == first)

@@ -38,14 +38,14 @@ PARSED = pa.schema(
         "league_link": TEXT,
         "teams": _list(link=TEXT, name=TEXT, score=TEXT),
         "lineups": _list(team=pa.int32(), number=TEXT, player=TEXT, link=TEXT, starter=pa.bool_()),
-        "events": _list(side=TEXT, minute=TEXT, score=TEXT, player1=TEXT, player2=TEXT, event_type=TEXT),
+        "events": _list(side=TEXT, minute=TEXT, score=TEXT, player1=TEXT, player2=TEXT, event_type=TEXT, links=pa.list_(TEXT)),
         "rows": _list(table=TEXT, stats=TEXTS, links=TEXTS),
     }
 )
 PARSED_SQL = (
     "league_link string, teams array<struct<link:string,name:string,score:string>>,"
     " lineups array<struct<team:int,number:string,player:string,link:string,starter:boolean>>,"
-    " events array<struct<side:string,minute:string,score:string,player1:string,player2:string,event_type:string>>,"
+    " events array<struct<side:string,minute:string,score:string,player1:string,player2:string,event_type:string,links:array<string>>>,"
     " rows array<struct<table:string,stats:map<string,string>,links:map<string,string>>>"
 )
 
@@ -142,6 +142,7 @@ def _events(root: Element) -> Iterator[dict]:
             "player1": _text(names[0].find("div")) if names else None,
             "player2": _text(names[0].find("small/a")) if names else None,
             "event_type": next((name for name in icon.get("class").split() if name != "event_icon"), None),
+            "links": [a.get("href") for a in event.iter("a") if a.get("href")],
         }
 
 
@@ -206,6 +207,12 @@ def parsed_reports(pages: DataFrame) -> DataFrame:
     return parsed_pages(latest_good(pages, match_id)).withColumn("match_id", match_id)
 
 
+def league_and_season() -> tuple[Column, Column]:
+    """The league id and season that a report links to."""
+    parts = [F.regexp_extract("league_link", "/comps/([^/]+)/([^/?#]+)", k) for k in (1, 2)]
+    return parts[0].try_cast("bigint").alias("league_id"), F.nullif(parts[1], F.lit("")).alias("season_id")
+
+
 PLAYER_STATS = {
     "position": "string",
     "age": "string",
@@ -225,13 +232,16 @@ def _cell(row: str, stat: str, kind: str = "string") -> Column:
     return F.nullif(text, F.lit("")) if kind == "string" else number(text, kind)
 
 
-def player_match_stats(reports: DataFrame) -> DataFrame:
-    """One row per player row of the reports' player tables, typed; empty and unreadable cells are null."""
-    rows = reports.select("match_id", "teams", F.explode("rows").alias("row"))
+def player_match_stats(reports: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per player row of the reports' player tables, typed; empty and unreadable cells are null.
+
+    ``keep`` names further columns of ``reports`` to carry along."""
+    rows = reports.select("match_id", *keep, "teams", F.explode("rows").alias("row"))
     rows = rows.withColumn("team_id", F.regexp_extract("row.table", "^stats_(.+)_summary$", 1)).filter("team_id <> ''")
     team = F.filter("teams", lambda t: segment(t["link"], "squads") == F.col("team_id"))
     return rows.select(
         "match_id",
+        *keep,
         "team_id",
         F.get(team, 0)["name"].alias("team_name"),
         segment(F.col("row.links")["player"], "players").alias("player_id"),
@@ -338,7 +348,6 @@ def report_fault(teams: Column, rows: Column) -> Column:
 
 def report_teams(reports: DataFrame) -> DataFrame:
     """Two rows per complete report: each team with its score and the totals of its player rows."""
-    league = F.regexp_extract("league_link", "/comps/([^/]+)/([^/]+)", 1), F.regexp_extract("league_link", "/comps/([^/]+)/([^/]+)", 2)
     sides = reports.select("*", F.posexplode("teams").alias("_side", "team")).withColumn("team_id", segment("team.link", "squads"))
     own = F.filter("rows", lambda row: row["table"] == F.concat(F.lit("stats_"), "team_id", F.lit("_summary")))
 
@@ -348,8 +357,7 @@ def report_teams(reports: DataFrame) -> DataFrame:
 
     return sides.withColumn("own", own).select(
         "match_id",
-        league[0].try_cast("bigint").alias("league_id"),
-        F.nullif(league[1], F.lit("")).alias("season_id"),
+        *league_and_season(),
         "team_id",
         F.col("team.name").alias("team_name"),
         F.when(F.col("_side") == 0, "home").otherwise("away").alias("home_away"),

@@ -10,7 +10,7 @@ import json
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -77,11 +77,18 @@ class KeyedTable:
             return self.spark.read.schema(schema).parquet(*folders)
         return self.spark.createDataFrame([], schema) if only is None else None
 
+    def _part(self, version: str | None) -> Column:
+        parts = json.loads(version)["parts"] if version else self.parts
+        return F.pmod(F.xxhash64(*self.keys), F.lit(parts)).cast("int")
+
+    def touched(self, version: str | None, updates: DataFrame) -> list[int]:
+        """The parts that ``updates`` has rows for."""
+        return [row[0] for row in updates.select(self._part(version).alias("part")).distinct().collect()]
+
     def merge(self, version: str | None, updates: DataFrame) -> str:
         """Upsert ``updates`` into the table of ``version`` and return the new version."""
         stored = json.loads(version) if version else {"parts": self.parts, "folders": {}}
-        part = F.pmod(F.xxhash64(*self.keys), F.lit(stored["parts"])).cast("int")
-        touched = [r[0] for r in updates.select(part.alias("part")).distinct().collect()]
+        part, touched = self._part(version), self.touched(version, updates)
         merged = upsert(self.read(version, touched), updates, self.keys, self.order_col, self.ties)
         schema = merged.schema
         if version:

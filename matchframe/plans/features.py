@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from matchframe.operators import elo_store as elo
 from matchframe.operators import features as feat
-from matchframe.operators.elo_store import continue_ratings
+from matchframe.operators.baselines import data_split
 from matchframe.operators.prepare import latest_fixtures, played_matches, team_long
 from matchframe.plans.common_sql import MATCHES, TEAM_ORDER, with_ctes
 from matchframe.session import checkpoint_table, new_run_dir
@@ -190,8 +191,8 @@ FROM post GROUP BY league, team_id"""
 def elo_resume(spark: SparkSession, data_dir: str, first_until: str = "2024-07-01 00:00:00") -> DataFrame:
     """Ratings saved after the matches before ``first_until``, and carried on with the later ones alone."""
     fixtures, root = tables.fixtures(spark, data_dir), new_run_dir(spark, "elo-ratings")
-    saved = continue_ratings(spark, fixtures, root, first_until).select("league", "team_id", F.col("rating").alias("saved_rating"))
-    return continue_ratings(spark, fixtures, root).join(saved, ["league", "team_id"], "left").select(
+    saved = elo.continue_ratings(spark, fixtures, root, first_until).select("league", "team_id", F.col("rating").alias("saved_rating"))
+    return elo.continue_ratings(spark, fixtures, root).join(saved, ["league", "team_id"], "left").select(
         "league", "team_id", "saved_rating", "rating", "new_matches"
     )
 
@@ -206,6 +207,11 @@ FROM post GROUP BY league, team_id"""
 )
 
 
+def tune_elo(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors of sixteen pairs of Elo settings per league, and the best pair."""
+    return elo.tune_elo(data_split(_played(spark, data_dir)))
+
+
 def position_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each side's league position, points and rates before kick-off, with gaps."""
     return feat.position_features(_played(spark, data_dir))

@@ -10,13 +10,17 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from matchframe.operators import deliveries as dl
 from matchframe.operators import ingest as ing
 from matchframe.operators import storage
 from matchframe.functions.scalars import season_long
-from matchframe.operators.prepare import FIXTURE_TIES
+from matchframe.operators.pages import html_table_cells, latest_ok_pages, schedule_rows
+from matchframe.operators.prepare import FIXTURE_TIES, latest_fixtures, latest_per_key
+from matchframe.operators.report_pages import number, parsed_reports
 from matchframe.plans.common_sql import FIXTURE_ORDER, FIXTURE_TIES_SQL, SEASON_LONG
-from matchframe.session import new_run_dir
+from matchframe.session import checkpoint_table, new_run_dir
 from matchframe.sources import tables
 
 DOCUMENT_COLUMNS = [
@@ -330,3 +334,61 @@ def source_priority(spark: SparkSession, data_dir: str) -> DataFrame:
     from matchframe.operators import sources_merge as sm
 
     return sm.source_choice(provider_matches(spark, data_dir))
+
+
+def apply_stat_deliveries(spark: SparkSession, data_dir: str, first_until: str = "2024-07-01") -> DataFrame:
+    """Bring team statistics into a stored table as they were delivered, all before ``first_until`` at once and
+    then month by month, and count what each batch changes."""
+    rows = tables.team_match_stats(spark, data_dir)
+    month = F.when(F.col("loaded_at") < F.lit(first_until).cast("timestamp_ntz"), "initial").otherwise(F.date_format("loaded_at", "yyyy-MM"))
+    batches = [row[0] for row in rows.select(month.alias("batch")).distinct().collect()]
+    table = storage.KeyedTable(spark, new_run_dir(spark, "team-statistics"), ("match_id", "team_id"), "loaded_at", parts=16)
+    version, stored, counts = None, 0, []
+    for batch in sorted(batches, key=lambda name: (name != "initial", name)):
+        done = dl.apply_delivery(table, version, rows.filter(month == batch))
+        version, stored = done.version, stored + done.inserted
+        total = done.inserted + done.corrected + done.unchanged + done.repeated
+        counts.append((batch, total, done.inserted, done.corrected, done.unchanged, done.repeated, stored))
+    names = ("delivered", "inserted", "corrected", "unchanged", "repeated", "stored")
+    return spark.createDataFrame(counts, "batch string, " + ", ".join(f"{name} bigint" for name in names))
+
+
+APPLY_STAT_DELIVERIES_SQL = """WITH b AS (
+  SELECT t, match_id, team_id, loaded_at,
+         CASE WHEN loaded_at < TIMESTAMP '2024-07-01' THEN 'initial' ELSE strftime(loaded_at, '%Y-%m') END AS batch
+  FROM (SELECT struct_pack(*COLUMNS(* EXCLUDE (loaded_at))) AS t, * FROM team_match_stats)
+),
+r AS (SELECT *, row_number() OVER (PARTITION BY match_id, team_id, batch ORDER BY loaded_at DESC) AS rn FROM b),
+k AS (SELECT *, row_number() OVER w AS n, lag(t) OVER w AS before FROM r WHERE rn = 1
+      WINDOW w AS (PARTITION BY match_id, team_id ORDER BY loaded_at)),
+c AS (
+  SELECT batch, count(*) AS counted, count(*) FILTER (n = 1) AS inserted,
+         count(*) FILTER (n > 1 AND t IS DISTINCT FROM before) AS corrected,
+         count(*) FILTER (n > 1 AND t IS NOT DISTINCT FROM before) AS unchanged
+  FROM k GROUP BY batch
+)
+SELECT batch, delivered, inserted, corrected, unchanged, delivered - counted AS repeated,
+       CAST(sum(inserted) OVER (ORDER BY batch <> 'initial', batch) AS BIGINT) AS stored
+FROM c JOIN (SELECT batch, count(*) AS delivered FROM b GROUP BY batch) USING (batch)"""
+
+
+def score_sources(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """Scores of all matches that stored documents, schedule pages, match reports and responses give."""
+    docs = ing.document_matches(ing.parsed_documents(tables.read_table(spark, data_dir, "match_documents")))
+    docs = latest_per_key(docs, ["match_id"], "modified_at")
+    reports = parsed_reports(tables.read_table(spark, data_dir, "match_pages"))
+    goals = [number(F.get("teams", F.lit(k))["score"], "int").alias(name) for k, name in enumerate(("home_goals", "away_goals"))]
+    return {
+        "documents": docs.select("match_id", F.col("home_team_score").alias("home_goals"), F.col("away_team_score").alias("away_goals")),
+        "schedule_pages": schedule_rows(html_table_cells(latest_ok_pages(tables.read_table(spark, data_dir, "stat_pages")))),
+        "reports": reports.select("match_id", *goals),
+        "api": api_schedule_matches(spark, data_dir),
+    }
+
+
+def audit_scorelines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The schedule's scores against every stored source; the schedule with scores that all sources agree on is written."""
+    schedule = latest_fixtures(tables.fixtures(spark, data_dir))
+    audit = checkpoint_table(spark, dl.audit_scorelines(schedule, score_sources(spark, data_dir)), "score-audit")
+    dl.fill_scores(schedule, audit).write.parquet(new_run_dir(spark, "schedule-with-scores"))
+    return audit

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from matchframe.operators import pages as pg
+from matchframe.operators import player_seasons as ps
 from matchframe.operators import report_pages as rp
-from matchframe.session import new_run_dir
+from matchframe.session import checkpoint_table, new_run_dir
 from matchframe.sources import tables
 
 
@@ -58,3 +59,13 @@ def load_match_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def team_season_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """All season statistics of every team, for and against."""
     return rp.team_season_pages(tables.read_table(spark, data_dir, "season_pages"))
+
+
+def player_season_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Season totals and rates per 90 minutes of every player."""
+    return ps.player_season_stats(_reports(spark, data_dir))
+
+
+def player_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each team's goals for and against with a player on the pitch and without."""
+    return ps.player_impact(checkpoint_table(spark, _reports(spark, data_dir), "match-reports"))

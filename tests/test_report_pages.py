@@ -165,3 +165,58 @@ def test_reports_load_once_and_later_fetches_replace(spark, tmp_path):
     assert sorted((r.match_id, r.team_id, r.ttl_gls, r.ttl_xg) for r in later.teams.collect()) == [("m1", "a", 4, 0.0), ("m1", "b", 4, 0.0), ("m2", "a", 3, 0.0), ("m2", "b", 3, 0.0)]
     assert sorted((r.match_id, r.event_type) for r in later.events.collect()) == [("m1", "own_goal"), ("m2", "goal")]
     assert later.quarantine.count() == 2
+
+
+def test_player_seasons(spark, reports):
+    scale, pages = reports
+    totals, on, team_totals = defaultdict(Counter), defaultdict(Counter), defaultdict(Counter)
+    for match, page in pages.items():
+        season = re.search(r"/comps/(\d+)/([^/]+)/", page).groups()
+        season = int(season[0]), season[1]
+        tables = set()
+        for table, cells in stat_rows(page, "stats_.+_summary"):
+            tables.add(table.split("_")[1])
+            key = *season, table.split("_")[1], link(cells["player"], "players")
+            totals[key].update(matches=1, **{stat: numeric(cells[stat]) or 0 for stat in ("minutes", "goals", "passes")})
+        box = scorebox(page)
+        if not all(team in tables for team, _, _ in box):
+            continue
+        events = re.findall(r'<div class="event ([ab])">(.*?)(?=<div class="event |</div></div><(?:table|!--)|$)', page, re.S)
+        for (team, _, _), letter, block in zip(box, "ab", re.findall(r'<div class="lineup".*?</table>', page, re.S), strict=True):
+            start, bench, _ = block.partition(">Bench<")
+            if not bench:
+                continue
+            now = set(re.findall("/players/([^/]+)/", start))
+            ever, goals = set(now), defaultdict(Counter)
+            for side, event in events:
+                kind, who = re.search(r"event_icon (\w+)", event)[1], re.findall("/players/([^/]+)/", event)
+                if kind in ("goal", "penalty_goal", "own_goal"):
+                    name = "for" if side == letter else "against"
+                    team_totals[*season, team][name] += 1
+                    for player in now:
+                        goals[player][name] += 1
+                elif kind == "red_card":
+                    now.discard(who[0])
+                elif kind == "substitute_in":
+                    now.discard(who[1])
+                    if side == letter:
+                        now.add(who[0])
+                        ever.add(who[0])
+            team_totals[*season, team]["matches"] += 1
+            for player in ever:
+                on[*season, team, player].update(matches=1, **goals[player])
+    if scale == "odd":
+        return  # tied fetches of some matches differ there, and any of them may count
+    keys = ["league_id", "season_id", "team_id", "player_id"]
+    got = {tuple(r[k] for k in keys): r for r in jobs.player_season_stats(spark, data_dir(scale)).collect()}
+    assert got.keys() == totals.keys()
+    for key, own in totals.items():
+        row = got[key]
+        assert (row.matches, row.minutes, row.goals, row.passes) == (own["matches"], own["minutes"], own["goals"], own["passes"])
+        assert row.goals_per_90 == (pytest.approx(90 * row.goals / row.minutes) if row.minutes else None)
+    got = {tuple(r[k] for k in keys): tuple(r)[5:] for r in jobs.player_impact(spark, data_dir(scale)).collect()}
+    expected = {}
+    for (*team, player), own in on.items():
+        whole = team_totals[tuple(team)]
+        expected[*team, player] = (own["matches"], whole["matches"], own["for"], own["against"], whole["for"] - own["for"], whole["against"] - own["against"])
+    assert got == expected
