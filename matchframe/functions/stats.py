@@ -67,4 +67,5 @@ def student_t_two_sided_p(t, df) -> Column:
     inside = F.when(df % 2 == 0, F.sin(theta) * even_sum).otherwise(
         2.0 / 3.141592653589793 * (theta + F.sin(theta) * odd_sum)
     )
-    return F.when(df >= 1, F.greatest(F.lit(0.0), 1.0 - inside))
+    # greatest() skips nulls, so a missing t must be ruled out first
+    return F.when((df >= 1) & t.isNotNull(), F.greatest(F.lit(0.0), 1.0 - inside))
