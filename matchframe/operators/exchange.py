@@ -16,67 +16,24 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Team statistics written into each match document, in document order.
-EXPORT_STATS = (
-    "ttl_gls",
-    "ttl_ast",
-    "ttl_pk_made",
-    "ttl_pk_att",
-    "ttl_sh",
-    "ttl_sot",
-    "ttl_yellow_cards",
-    "ttl_red_cards",
-    "ttl_touches",
-    "ttl_tkl",
-    "ttl_int",
-    "ttl_blocks",
-    "ttl_xg",
-    "ttl_xag",
-    "ttl_pass_cmp",
-    "ttl_pass_att",
-    "ttl_pass_prog",
-    "ttl_carries",
-    "ttl_take_on_att",
-    "ttl_take_on_suc",
-    "ttl_key_passes",
-    "ttl_pass_opp_box",
-    "ttl_cross_opp_box",
-    "ttl_pass_live",
-    "ttl_pass_dead",
-    "ttl_pass_fk",
-    "ttl_through_balls",
-    "ttl_switches",
-    "ttl_crosses",
-    "ttl_throw_ins",
-    "ttl_ck",
-    "ttl_tkl_won",
-    "ttl_tkl_drb",
-    "ttl_tkl_drb_att",
-    "ttl_sh_blocked",
-    "ttl_clearances",
-    "ttl_def_error",
-    "ttl_fls_for",
-    "ttl_fls_ag",
-    "ttl_offside",
-    "ttl_og",
-    "players_count",
-)
+#: Columns of the statistics table that are no statistics, or that each document derives anew.
+NO_STATS = {"match_id", "league", "season_id", "team_id", "team_name", "home_away", "loaded_at", "pct_sot", "pct_pass_cmp"}
 
 
 def _pct(num: str, den: str):
     return F.when(F.col(den) > 0, F.round(100.0 * F.col(num) / F.col(den), 1))
 
 
-def match_documents(team_rows: DataFrame, matches: DataFrame, stats=EXPORT_STATS, rename: dict | None = None) -> DataFrame:
+def match_documents(team_rows: DataFrame, matches: DataFrame, stats=None, rename: dict | None = None) -> DataFrame:
     """One JSON document per match with team rows: (league, season_id, match_id, doc_path, body).
 
-    Each team entry carries the statistics under their document names (``rename`` maps a table
-    column to another name) plus ``pct_sot`` and ``pct_pass_cmp`` rounded to one decimal (null
+    Each team entry carries the ``stats`` columns, by default every statistic of the table, under their
+    document names (the columns' own unless ``rename`` maps them to others) plus ``pct_sot`` and ``pct_pass_cmp`` rounded to one decimal (null
     on a zero divisor). The home team comes first. ``match_info`` comes from the schedule and is
     absent when the match is not scheduled.
     """
     rename = rename or {}
-    present = [s for s in stats if s in team_rows.columns]
+    present = [name for name in team_rows.columns if (name in stats if stats else name not in NO_STATS)]
     entry = F.struct(
         F.col("team_id"),
         F.col("team_name"),

@@ -23,6 +23,8 @@ def test_exported_documents_load_back_unchanged(spark, small_dir, tmp_path):
         "body",
         F.lit("2025-01-01 00:00:00").cast("timestamp").alias("modified_at"),
     )
+    written = json.loads(out.first()["body"])["teams"][0]
+    assert set(written) == set(rows.columns) - {"match_id", "league", "season_id", "loaded_at"}
     back = ing.document_team_rows(ing.parsed_documents(docs))
     stats = list(ing.DOCUMENT_STATS)
     a = back.select("match_id", "team_id", *stats)
