@@ -22,6 +22,8 @@ SCHEMA = "match_id string, score int, note string, loaded_at int"
     ],
 )
 def test_reports_read_only_needed_columns(spark, job, columns):
+    # tables that other tests keep in memory would show up in the plan with all their columns
+    spark.catalog.clearCache()
     ties = {"date_game", "home_team_id", "away_team_id", "home_team_score", "away_team_score"}
     plan = getattr(match_reports, job)(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
     scans = re.findall(r"FileScan parquet \[([^\]]*)\]", plan)
