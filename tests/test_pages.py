@@ -148,3 +148,14 @@ def test_table_rows_pivot_a_family(spark):
     assert [r.player for r in rows] == ["Ana Ruiz", "Bea Cruz"]
     assert rows[0].minutes == 1234.0 and rows[0].goals == 7.0
     assert rows[1].goals is None and rows[1].nationality is None
+
+
+def test_cells_are_parsed_once_and_without_whole_partitions_in_memory(spark, capsys):
+    page = "<table id='a'><tr><td data-stat='x'>1</td></tr></table><!-- <table id='b'><tr><td>2</td></tr></table> -->"
+    pages_ = spark.createDataFrame([("u", None, page), ("v", None, None)], "url string, fetched_at timestamp, html string")
+    cells = pg.html_table_cells(pages_).filter("table_id = 'b'")
+    assert [(r.url, r.in_comment, r.row, r.col, r.text) for r in cells.collect()] == [("u", True, 0, 0, "2")]
+    cells.explain()
+    plan = capsys.readouterr().out
+    # Arrow hands over up to 10,000 pages at a time, the other way at most 100
+    assert plan.count("BatchEvalPython") == 1 and "MapInPandas" not in plan
