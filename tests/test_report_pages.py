@@ -220,3 +220,21 @@ def test_player_seasons(spark, reports):
         whole = team_totals[tuple(team)]
         expected[*team, player] = (own["matches"], whole["matches"], own["for"], own["against"], whole["for"] - own["for"], whole["against"] - own["against"])
     assert got == expected
+
+
+#: Made up for the test: markup as pages have it, and markup that only the standard parser reads.
+USUAL = (
+    "<!DOCTYPE html><title>A &amp; B</title><script>if (1<2) x = '</b>'</script><div class=scorebox><div><a href='/en/squads/q?a=1&b=2'>Q</a><br>"
+    "<div class='score'>2</div></div></div><!-- <table id='shots_all'><tr><td data-stat='player'><A HREF='/en/players/p'>P</a> &eacute;</td></tr></table> -->"
+)
+ODD = ("<div class='lineup'><tr><td>1 < 2<td>x</div>", "<!-->" + USUAL, USUAL + "<script>", "<p a=b=c><a href=/en/comps/1/>" + USUAL, "<title><b>x</title>" + USUAL)
+
+
+def test_usual_pages_are_read_like_the_standard_parser_does_but_without_it(monkeypatch):
+    quick = [rp.parse_page(page) for page in (USUAL, *ODD)]
+    assert quick[0]["teams"] == [{"link": "/en/squads/q?a=1&b=2", "name": "Q", "score": "2"}]
+    with monkeypatch.context() as only_quick:
+        only_quick.setattr(rp._PageTree, "feed", lambda *_: pytest.fail("the slow parser was used"))
+        assert rp.parse_page(USUAL) == quick[0]
+    monkeypatch.setattr(rp._PageTree, "_read", lambda *_: False)
+    assert [rp.parse_page(page) for page in (USUAL, *ODD)] == quick
