@@ -238,3 +238,19 @@ def test_usual_pages_are_read_like_the_standard_parser_does_but_without_it(monke
         assert rp.parse_page(USUAL) == quick[0]
     monkeypatch.setattr(rp._PageTree, "_read", lambda *_: False)
     assert [rp.parse_page(page) for page in (USUAL, *ODD)] == quick
+
+
+def test_rows_of_plain_tables_are_read_without_an_element_for_each_cell(monkeypatch):
+    rows = '<tr><th data-stat="player"><a href="/p/1">Ana &amp; Co</a></th><td data-stat="goals"> 2 </td></tr>'
+    flagged = '<tr class="x"><th data-stat="player">Bea</th><td data-stat="nation"><span class="f-i f-es">es</span> ESP</td></tr>'
+    head, foot = '<thead><tr><th data-stat="player">Player</th></tr></thead>', '<tfoot><tr><th data-stat="player">2 Players</th></tr></tfoot>'
+    table = f'<table id="stats_1_summary"><caption>All</caption>{head}<tbody>{rows}\n<tr class="spacer"><td></td></tr>{flagged}</tbody>{foot}</table>'
+    pages = [table, f"<div><!-- {table} --></div>", f'<div class="lineup">{table}</div>', table.replace("Bea", "<p>Bea</p>"), table.replace("</thead>", "")]
+    found = [rp.parse_page(page) for page in pages]
+    assert found[0]["rows"] == [
+        {"table": "stats_1_summary", "stats": [("player", "Ana & Co"), ("goals", "2")], "links": [("player", "/p/1")]},
+        {"table": "stats_1_summary", "stats": [("player", "Bea"), ("nation", "ESP")], "links": []},
+    ]
+    assert not {node.tag for page in pages[:2] for node in rp._PageTree(page).root.iter()} & {"tr", "td", "th"}
+    monkeypatch.setattr(rp._PageTree, "_read_rows", lambda *_: None)
+    assert [rp.parse_page(page) for page in pages] == found
