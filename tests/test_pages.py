@@ -2,6 +2,7 @@
 checked against the stored schedule."""
 
 import os
+import sys
 
 import pytest
 from oracle import data_dir
@@ -159,3 +160,13 @@ def test_cells_are_parsed_once_and_without_whole_partitions_in_memory(spark, cap
     plan = capsys.readouterr().out
     # Arrow hands over up to 10,000 pages at a time, the other way at most 100
     assert plan.count("BatchEvalPython") == 1 and "MapInPandas" not in plan
+
+
+def test_cells_leave_python_as_text_that_takes_less_memory(spark):
+    rows = "".join(f'<tr><th data-stat="name">"Ć" &amp; {k}\\</th><td><a href="/t/{k}">{k}</a></td></tr>' for k in range(500))
+    page = f"<table id='a'>{rows}</table>"
+    cells = pg.page_cells(page)
+    found = pg.html_table_cells(spark.createDataFrame([("u", None, page)], "url string, fetched_at timestamp, html string"))
+    assert [tuple(row)[2:] for row in found.collect()] == cells
+    objects = sum(sys.getsizeof(cell) + sum(sys.getsizeof(cell[k]) for k in (6, 7, 8)) for cell in cells)
+    assert sys.getsizeof(pg.cells_text(page)) < objects / 2
