@@ -92,3 +92,12 @@ def test_schedule_cells_keep_tables_apart_and_skip_headers(spark):
     )
     wide = ex.stack_tables(ex.schedule_cells(cells)).collect()
     assert sorted((r["league_id"], r["season_id"], r["gameweek"]) for r in wide) == [("9", "2020-2021", "1"), ("9", "2020-2021", "7")]
+
+
+def test_written_documents_take_less_room_than_their_text(spark, tmp_path):
+    bodies = [f'{{"match_id": "{k}", "teams": [{{"goals": {k % 5}, "shots": 12}}, {{"goals": 1, "shots": 9}}]}}' for k in range(500)]
+    docs = spark.createDataFrame([("L", "2020-2021", body) for body in bodies], "league string, season_id string, body string")
+    ex.write_documents(docs, str(tmp_path / "docs"))
+    assert sorted(row.value for row in spark.read.text(str(tmp_path / "docs")).collect()) == sorted(bodies)
+    size = sum(file.stat().st_size for file in (tmp_path / "docs").rglob("part-*"))
+    assert size < sum(map(len, bodies)) / 2
