@@ -1,5 +1,8 @@
 """Deliveries into a stored table, and scores against their sources, on small made-up rows."""
 
+import os
+
+from matchframe.operators import storage
 from matchframe.operators.deliveries import apply_delivery, audit_scorelines, fill_scores
 from matchframe.operators.storage import KeyedTable
 from matchframe.plans import ingest
@@ -56,3 +59,19 @@ def test_stored_sources_mostly_agree_with_the_schedule(spark, mid_dir):
     assert {"documents", "reports", "api"} <= found <= set(ingest.score_sources(spark, mid_dir))
     for source in found:
         assert counts[source, "equal"] > 50 * counts.get((source, "different"), 0)
+
+
+def test_a_delivery_writes_its_own_rows_only(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(storage, "LAYERS", 2)
+    table = KeyedTable(spark, str(tmp_path / "table"), ("match_id", "team_id"), "loaded_at", parts=1)
+    done = apply_delivery(table, None, spark.createDataFrame([(f"m{k}", "a", k, "A", 1) for k in range(50)], ROWS))
+    for turn in range(2, 6):
+        folders = set(os.listdir(tmp_path / "table"))
+        done = apply_delivery(table, done.version, spark.createDataFrame([("m7", "a", 70 + turn, "A", turn), ("m8", "a", 0, "late", 0)], ROWS))
+        assert (done.inserted, done.corrected, done.unchanged, done.repeated) == (0, 2, 0, 0)
+        written = set(os.listdir(tmp_path / "table")) - folders
+        sizes = sorted(spark.read.parquet(str(tmp_path / "table" / name)).count() for name in written)
+        # a part with two layers is rewritten as one before it takes in the next
+        assert sizes == ([2, 50] if turn > 2 else [2])
+    rows = {row.match_id: row.goals for row in table.read(done.version).collect()}
+    assert rows == {f"m{k}": k for k in range(50)} | {"m7": 75}
