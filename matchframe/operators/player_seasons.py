player_impact: follow players within their match report

Symptom: player_impact shuffled 768 MB for 30 MB of stored pages (9,889 fetches).
Evidence: Two shuffles, of 237 and 427 MB, moved a copy of all events of a match with each of its players, only to drop repeated players and group the rest by match.
Fix: A report is one row already, so repeated players are dropped and goals counted within it. Only sums for each player and season are shuffled. Player ids are read from the events' links once per match, not once per player.
Effect: at 1 GB of input CPU 1250 -> 1381 s, shuffle 10.23 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 1.01 GB, longest task 48 -> 65 s, peak JVM execution memory of a task 814 -> 470 MB; at 6 GB of input CPU 7193 -> 6366 s, shuffle 62.33 -> 6.38 GB, spill 10.93 -> 5.06 GB, read 7.00 -> 6.11 GB, longest task 75 -> 80 s, peak JVM execution memory of a task 1829 -> 906 MB; with hot keys, at 1 GB of input CPU 1383 -> 1332 s, shuffle 10.23 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 1.01 GB, longest task 56 -> 64 s, peak JVM execution memory of a task 814 -> 470 MB.

@@ -41,13 +41,15 @@ def player_season_stats(reports: DataFrame) -> DataFrame:
 
 
 def _presence(events: Column, side: Column, player: Column, starts: Column) -> Column:
-    """Follow the events of a match and add up the goals for and against while ``player`` is on the pitch."""
+    """Follow the events of a match and add up the goals for and against while ``player`` is on the pitch.
+
+    ``events`` have the ids of the first and second player linked as ``first`` and ``second``.
+    """
 
     def step(state: Column, event: Column) -> Column:
-        first, second = (segment(F.get(event["links"], F.lit(k)), "players") for k in (0, 1))
         counts = event["event_type"].isin(*GOALS) & state["on"]
-        enters = (event["event_type"] == "substitute_in") & (first == player)
-        leaves = ((event["event_type"] == "substitute_in") & (second == player)) | ((event["event_type"] == "red_card") & (first == player))
+        enters = (event["event_type"] == "substitute_in") & (event["first"] == player)
+        leaves = ((event["event_type"] == "substitute_in") & (event["second"] == player)) | ((event["event_type"] == "red_card") & (event["first"] == player))
         on = F.when(F.coalesce(enters, F.lit(False)), True).when(F.coalesce(leaves, F.lit(False)), False).otherwise(state["on"])
         own = event["side"] == side
         return F.struct(
@@ -60,46 +62,68 @@ def _presence(events: Column, side: Column, player: Column, starts: Column) -> C
     return F.aggregate(events, F.struct(starts.alias("on"), none.alias("goals_for"), none.alias("goals_against")), step)
 
 
+def _side(team: Column) -> Column:
+    return F.when(team == 0, "home").otherwise("away")
+
+
+def _starters_known(team: Column) -> Column:
+    """If the line-up of a team (0 or 1) has a bench."""
+    return F.exists("lineups", lambda line: (line["team"] == team) & line["starter"].isNotNull())
+
+
+def _squad(team: Column) -> tuple[Column, Column]:
+    """Id and name of each starter of a team (0 or 1), and of the starters and all who came on."""
+    own = F.filter("lineups", lambda line: (line["team"] == team) & line["starter"])
+    starters = F.transform(own, lambda line: F.struct(segment(line["link"], "players").alias("id"), line["player"].alias("name")))
+    entered = F.filter("events", lambda event: (event["event_type"] == "substitute_in") & (event["side"] == _side(team)))
+    entered = F.transform(entered, lambda event: F.struct(segment(F.get(event["links"], F.lit(0)), "players").alias("id"), event["player1"].alias("name")))
+    return starters, F.concat(starters, entered)
+
+
 def player_impact(reports: DataFrame) -> DataFrame:
     """Goals for and against a player's team with the player on the pitch and without, per league, season and team.
 
-    Line-ups say who starts; substitutions and red cards follow in the order of the page. Incomplete reports don't
-    count, nor does a match for a team whose line-up has no bench, since its starters are unknown.
+    ``reports`` has one row per match. Line-ups say who starts; substitutions and red cards follow in the order of the
+    page. Incomplete reports don't count, nor does a match for a team whose line-up has no bench, since its starters are
+    unknown. Each player is followed within the report, so that only sums for each player and team are moved.
     """
     good = reports.filter(report_fault(F.col("teams"), F.col("rows")).isNull())
-    sides = good.select("match_id", *league_and_season(), "lineups", "events", F.posexplode("teams").alias("_team", "team"))
-    own = F.filter("lineups", lambda line: line["team"] == F.col("_team"))
-    side = F.when(F.col("_team") == 0, "home").otherwise("away")
-    starters = F.transform(F.filter(own, lambda line: line["starter"]), lambda line: F.struct(segment(line["link"], "players").alias("id"), line["player"].alias("name")))
-    entered = F.filter("events", lambda event: (event["event_type"] == "substitute_in") & (event["side"] == side))
-    entered = F.transform(entered, lambda event: F.struct(segment(F.get(event["links"], F.lit(0)), "players").alias("id"), event["player1"].alias("name")))
-    sides = sides.filter(F.exists(own, lambda line: line["starter"].isNotNull())).select(
-        "match_id",
+    team, first = F.col("_team"), F.lit(0)
+    starters, players = _squad(team)
+    sides = good.select(*league_and_season(), "lineups", "events", "teams", F.posexplode("teams").alias("_team", "team"))
+    linked = lambda event: [segment(F.get(event["links"], F.lit(k)), "players").alias(name) for k, name in enumerate(("first", "second"))]
+    # a report that names one team twice counts a player listed for both once
+    named_before = (team == 1) & (segment("team.link", "squads") == segment(F.get("teams", first)["link"], "squads")) & _starters_known(first)
+    sides = sides.filter(_starters_known(team)).select(
         "league_id",
         "season_id",
         segment("team.link", "squads").alias("team_id"),
-        side.alias("side"),
+        _side(team).alias("side"),
         "events",
+        F.transform("events", lambda event: F.struct(event["side"], event["event_type"], *linked(event))).alias("linked_events"),
         starters.alias("starters"),
-        F.concat(starters, entered).alias("players"),
+        F.when(named_before, F.array_except(players, _squad(first)[1])).otherwise(players).alias("players"),
     )
     scored = F.filter("events", lambda event: event["event_type"].isin(*GOALS))
     ours = F.size(F.filter(scored, lambda event: event["side"] == F.col("side")))
     teams = sides.groupBy("league_id", "season_id", "team_id").agg(
         F.count(F.lit(1)).alias("team_matches"), F.sum(ours).alias("_for"), F.sum(F.size(scored) - ours).alias("_against")
     )
+
+    def followed(player: Column) -> Column:
+        starts = F.exists("starters", lambda starter: starter["id"] == player)
+        names = F.transform(F.filter("players", lambda own: own["id"] == player), lambda own: own["name"])
+        goals = _presence(F.col("linked_events"), F.col("side"), player, F.coalesce(starts, F.lit(False)))
+        return F.struct(player.alias("id"), F.array_max(names).alias("name"), goals.alias("goals"))
+
     # a player may come on again, or be listed twice
-    players = sides.select("*", F.explode("players").alias("player")).filter("player.id is not null").dropDuplicates(["match_id", "team_id", "player"])
-    players = players.groupBy("match_id", "league_id", "season_id", "team_id", "side", "player.id").agg(
-        F.max("player.name").alias("player"), F.first("events").alias("events"), F.first("starters").alias("starters")
-    )
-    starts = F.exists("starters", lambda starter: starter["id"] == F.col("id"))
-    players = players.withColumn("goals", _presence(F.col("events"), F.col("side"), F.col("id"), F.coalesce(starts, F.lit(False))))
-    totals = players.groupBy("league_id", "season_id", "team_id", F.col("id").alias("player_id")).agg(
-        F.max("player").alias("player"),
+    ids = F.array_distinct(F.filter(F.col("players")["id"], lambda player: player.isNotNull()))
+    players = sides.select("league_id", "season_id", "team_id", F.explode(F.transform(ids, followed)).alias("player"))
+    totals = players.groupBy("league_id", "season_id", "team_id", F.col("player.id").alias("player_id")).agg(
+        F.max("player.name").alias("player"),
         F.count(F.lit(1)).alias("matches"),
-        F.sum("goals.goals_for").alias("goals_for_on"),
-        F.sum("goals.goals_against").alias("goals_against_on"),
+        F.sum("player.goals.goals_for").alias("goals_for_on"),
+        F.sum("player.goals.goals_against").alias("goals_against_on"),
     )
     key = F.struct("league_id", "season_id", "team_id")
     joined = totals.withColumn("_key", key).join(teams.select(key.alias("_team"), "team_matches", "_for", "_against"), F.col("_key").eqNullSafe(F.col("_team")))

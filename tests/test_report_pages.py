@@ -10,6 +10,7 @@ import pytest
 from oracle import data_dir
 from pyspark.sql import functions as F
 
+from matchframe.operators import player_seasons as ps
 from matchframe.operators import report_pages as rp
 from matchframe.plans import pages as jobs
 
@@ -222,6 +223,42 @@ def test_player_seasons(spark, reports):
     assert got == expected
 
 
+def test_players_are_followed_within_their_report(spark):
+    # made-up reports: players listed twice, under two names, without a link or coming on again, and a team named twice
+    def line(team, player, starter, name=None):
+        return team, "1", name or player.upper(), player and f"/en/players/{player}/x", starter
+
+    def event(side, kind, *players, name=None):
+        return side, "9", "1:0", name or players[0].upper(), None, kind, [f"/en/players/{player}/x" for player in players]
+
+    def report(match, teams, lineups, events):
+        box = [(f"/en/squads/{team}/x", team, "1") for team in teams]
+        tables = [(f"stats_{team}_summary", {}, {}) for team in teams]
+        return f"x/matches/{match}/x", datetime.datetime(2024, 1, 1), "/en/comps/7/2023-2024/x", box, lineups, events, tables, match
+
+    twice = [line(0, "p", True), line(0, "p", True, "P again"), line(0, None, True, "Nobody"), line(0, "q", False), line(1, "r", True), line(1, "s", False)]
+    first = [event("home", "goal", "p"), event("home", "substitute_in", "q", "p", name="Q2"), event("away", "goal", "r")]
+    first += [event("home", "substitute_in", "p", "q"), event("away", "red_card", "r"), event("home", "own_goal", "r")]
+    same = [line(0, "p", True), line(0, "q", False), line(1, "p", True), line(1, "z", True), line(1, "q", False)]
+    no_bench = [line(0, "p", None), line(1, "r", True), line(1, "s", False)]
+    rows = [
+        report("m1", "ab", twice, first),
+        report("m2", "ab", no_bench, [event("home", "goal", "p")]),
+        report("m3", "aa", same, [event("home", "goal", "p")]),
+        report("m4", "ab", [], []),
+    ]
+    schema = ", ".join(["url string, fetched_at timestamp_ntz", *(f"{name} {kind}" for name, kind in rp.PARSED_SQL.items()), "match_id string"])
+    impact = ps.player_impact(spark.createDataFrame(rows, schema))
+    assert sorted(tuple(row)[2:] for row in impact.collect()) == [
+        ("a", "p", "P again", 2, 3, 3, 0, 0, 2),
+        ("a", "q", "Q2", 1, 3, 0, 1, 3, 1),
+        ("a", "z", "Z", 1, 3, 0, 1, 3, 1),
+        ("b", "r", "R", 2, 2, 1, 2, 0, 1),
+    ]
+    # events are not moved with every player, only sums for a season
+    assert "hashpartitioning(match_id" not in impact._jdf.queryExecution().executedPlan().toString()
+
+
 #: Made up for the test: markup as pages have it, and markup that only the standard parser reads.
 USUAL = (
     "<!DOCTYPE html><title>A &amp; B</title><script>if (1<2) x = '</b>'</script><div class=scorebox><div><a href='/en/squads/q?a=1&b=2'>Q</a><br>"
